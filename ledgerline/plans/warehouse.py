@@ -225,12 +225,16 @@ class Warehouse:
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (columns matched by name)."""
-        with _overwrite_mode(self.spark, "static"):
+        with _overwrite_mode(df.sparkSession, "static"):
             self._shaped(table, df).write.insertInto(table, overwrite=True)
 
     def replace_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace only the partitions that ``df`` has rows for."""
-        with _overwrite_mode(self.spark, "dynamic"):
+        """Replace only the partitions that ``df`` has rows for.
+
+        The mode is set on the frame's own session: inside ``foreachBatch``
+        a micro-batch belongs to a session of its own.
+        """
+        with _overwrite_mode(df.sparkSession, "dynamic"):
             self._shaped(table, df).write.insertInto(table, overwrite=True)
 
     def clear_period(self, table: str, year: int, month: int) -> None:
@@ -244,6 +248,14 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(table)
 
+    def empty(self, table: str) -> None:
+        """Remove every row of ``table`` (the table itself stays)."""
+        types = {"VARCHAR(255)": "string"}
+        nothing = self.spark.range(0).select(
+            *[F.lit(None).cast(types.get(ddl, ddl)).alias(name) for name, ddl in TABLES[table][0]]
+        )
+        self.replace(table, nothing)
+
     def counts(self, objects: list[str]) -> DataFrame:
         """object_name and n_rows of each object, read when the frame is evaluated."""
         parts = [

@@ -35,24 +35,20 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints, as named by ``spark.checkpoint.dir``.
+    """Shared folder for checkpoints: ``spark.checkpoint.dir`` or the context's checkpoint dir.
 
     Raises when the session names none: a cluster job must not fall back to a
     machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+    if root.startswith("file:"):
+        root = root[len("file:") :]
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext at the session's checkpoint folder and return it."""
-    root = checkpoint_root(spark)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def fresh_subfolder(root: str, prefix: str) -> str:
     """A new, unused folder name under ``root``."""
     return os.path.join(root, f"{prefix}-{uuid.uuid4().hex[:12]}")
