@@ -239,10 +239,15 @@ class Warehouse:
 
     def clear_period(self, table: str, year: int, month: int) -> None:
         """Empty one (year, month) partition."""
-        data_columns = [c for c in self.columns(table) if c not in ("year", "month")]
+        types = {"VARCHAR(255)": "STRING"}
+        nulls = ", ".join(
+            f"CAST(NULL AS {types.get(ddl, ddl)}) AS {name}"
+            for name, ddl in TABLES[table][0]
+            if name not in ("year", "month")
+        )
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {table} PARTITION (year={int(year)}, month={int(month)}) "
-            f"SELECT {', '.join(data_columns)} FROM {table} WHERE false"
+            f"SELECT {nulls} WHERE false"
         )
 
     def table(self, table: str) -> DataFrame:
