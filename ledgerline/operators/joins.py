@@ -8,25 +8,41 @@ from pyspark.sql import functions as F
 # Most rows a side may have to be broadcast.  Lookup sides here are narrow
 # (a key and a few short columns), so this stays well under executor memory.
 DEFAULT_BROADCAST_ROWS = 500_000
-_CONF_KEY = "ledgerline.broadcast.maxRows"
+# Largest planner size estimate broadcast without counting (Spark's own
+# default broadcast threshold).  The estimate starts from file sizes and never
+# grows through filters, projections or aggregations, and multiplies through
+# joins, so below this value the side is small whatever its row count.
+DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
+_ROWS_KEY = "ledgerline.broadcast.maxRows"
+_BYTES_KEY = "ledgerline.broadcast.maxEstimatedBytes"
 
 
-def broadcast_limit(df: DataFrame) -> int:
-    """Row limit for broadcasting, from the session (``ledgerline.broadcast.maxRows``)."""
-    value = df.sparkSession.conf.get(_CONF_KEY, None)
-    return int(value) if value else DEFAULT_BROADCAST_ROWS
+def _conf_int(df: DataFrame, key: str, default: int) -> int:
+    value = df.sparkSession.conf.get(key, None)
+    return int(value) if value else default
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (an upper bound for scans, filters and aggregates)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast when it is provably small; otherwise leave it to a shuffle join.
 
-    The check runs a bounded count (it stops reading after ``max_rows + 1``
-    rows).  Beyond the limit the frame is returned unchanged, so the planner
-    falls back to a shuffle join, where adaptive execution splits skewed keys.
+    First the planner's size estimate is consulted (no job runs).  When it is
+    inconclusive, the frame is persisted and counted up to ``max_rows + 1``
+    rows: a small frame stays cached and is broadcast from the cache, so it
+    is computed once; a large one is released and joined by shuffle, where
+    adaptive execution splits skewed keys.
     """
-    limit = broadcast_limit(df) if max_rows is None else max_rows
-    if df.limit(limit + 1).count() <= limit:
+    limit = _conf_int(df, _ROWS_KEY, DEFAULT_BROADCAST_ROWS) if max_rows is None else max_rows
+    if estimated_bytes(df) <= _conf_int(df, _BYTES_KEY, DEFAULT_BROADCAST_BYTES):
         return F.broadcast(df)
+    kept = df.persist()
+    if kept.limit(limit + 1).count() <= limit:
+        return F.broadcast(kept)
+    kept.unpersist()
     return df
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import allocation, dimensions, ledger, reports, statement
-from ledgerline.sources.sheets import DeliveredSheets, raw_ledger
+from ledgerline.sources.sheets import DeliveredSheets, extract_costs, extract_sales
 
 
 class LoadableInputs:
@@ -28,21 +28,26 @@ class LoadableInputs:
         accounts: DataFrame,
         raw: DataFrame,
         spend: DataFrame,
+        sales: DataFrame | None = None,
     ):
         self.spark = spark
         self.products = products
         self.accounts = accounts
         self.raw = raw
         self.spend = spend
+        # The sales part of ``raw`` when it is known separately (raw-ledger shape).
+        self.sales = sales
 
     @classmethod
     def from_sheets(cls, sheets: DeliveredSheets) -> "LoadableInputs":
+        sales = extract_sales(sheets.loadable("sales_rows"))
         return cls(
             sheets.spark,
             sheets.loadable("product_master"),
             sheets.loadable("pl_accounts"),
-            raw_ledger(sheets.loadable("cost_rows"), sheets.loadable("sales_rows")),
+            extract_costs(sheets.loadable("cost_rows")).unionByName(sales),
             sheets.loadable("brand_spend_rows"),
+            sales,
         )
 
 
@@ -87,7 +92,8 @@ class Pipeline:
     # allocation
     @cached_property
     def matched_sales(self) -> DataFrame:
-        return allocation.sales_with_brand(self.inputs.raw, self.products)
+        sales = self.inputs.sales if self.inputs.sales is not None else self.inputs.raw
+        return allocation.sales_with_brand(sales, self.products)
 
     @cached_property
     def shares(self) -> DataFrame:

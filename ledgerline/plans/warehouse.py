@@ -428,7 +428,14 @@ def rebuild_periods(
     """
     wh.create()
     keep = period_filter(periods)
-    scoped = LoadableInputs(spark, inputs.products, inputs.accounts, inputs.raw.where(keep), inputs.spend.where(keep))
+    scoped = LoadableInputs(
+        spark,
+        inputs.products,
+        inputs.accounts,
+        inputs.raw.where(keep),
+        inputs.spend.where(keep),
+        None if inputs.sales is None else inputs.sales.where(keep),
+    )
     pipeline = Pipeline(scoped)
     require_lines(pipeline)
     written = {
@@ -461,7 +468,8 @@ def overwrite_periods(
     Returns the fact rows of those periods as stored after the run.
     """
     wh = warehouse or Warehouse(spark)
-    rebuild_periods(spark, wh, LoadableInputs.from_sheets(sheets), periods, formulas)
+    scoped = DeliveredSheets(sheets.spark, sheets.folder, sheets.as_of, keep=period_filter(periods))
+    rebuild_periods(spark, wh, LoadableInputs.from_sheets(scoped), periods, formulas)
     return wh.table("dds.fact_tbl").where(period_filter(periods)).select(
         "gl_code_sap", "amount", "year", "month", "sku_code", "source"
     )

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import fits_text_limit, utc_instant
 from ledgerline.operators.joins import broadcast_if_small
-from ledgerline.schemas import SALES_PLACEHOLDER, SHAPES, SheetShape
+from ledgerline.schemas import LEDGER_TABLES, SALES_PLACEHOLDER, SHAPES, SheetShape
 
 
 def read_sheet_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -37,25 +37,35 @@ def file_last_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("file_name").agg(F.max("row_index").alias("_last_row_index"))
 
 
-def trim_footer(rows: DataFrame, footer_rows: int) -> DataFrame:
+def trim_footer(rows: DataFrame, footer_rows: int, keep: Column | None = None) -> DataFrame:
     """Drop the last ``footer_rows`` rows of each file, by position.
 
     The per-file maxima are a one-row-per-file summary; it is broadcast when
-    its size check passes, otherwise joined by shuffle.
+    its size check passes, otherwise joined by shuffle.  ``keep`` restricts
+    the returned data rows (for example to some periods) while the footer
+    positions are still taken from every row of each file.
     """
+    data = rows if keep is None else rows.where(keep)
     if footer_rows <= 0:
-        return rows
+        return data
     last = broadcast_if_small(file_last_rows(rows))
     return (
-        rows.join(last, "file_name")
+        data.join(last, "file_name")
         .where(F.col("row_index") <= F.col("_last_row_index") - footer_rows)
         .select(*rows.columns)
     )
 
 
-def body_rows(rows: DataFrame, shape: SheetShape) -> DataFrame:
-    """Data rows of every file: footers cut per file, replayed copies once."""
-    return trim_footer(rows, shape.footer_rows).distinct()
+def body_rows(rows: DataFrame, shape: SheetShape, keep: Column | None = None) -> DataFrame:
+    """Data rows of every file: footers cut per file, replayed copies once.
+
+    Rows equal in every column (a file loaded twice) count once; lines
+    repeated inside a sheet differ in row_index and all stay.  The
+    de-duplication is a hash aggregation on all columns with map-side
+    combine; copies of one row share every key, so a hot SKU or a large file
+    does not gather in one task.
+    """
+    return trim_footer(rows, shape.footer_rows, keep).distinct()
 
 
 def loadable_rows(body: DataFrame, shape: SheetShape) -> DataFrame:
@@ -81,15 +91,18 @@ class DeliveredSheets:
     """The five delivered tables of one folder, with their body and loadable rows.
 
     ``as_of`` keeps only ledger and spend rows loaded at or before that UTC
-    time; products and accounts are taken whole.  Derived frames are built
-    once per instance so that a job reusing them plans identical subtrees,
-    which Spark then computes once (exchange reuse).
+    time; products and accounts are taken whole.  ``keep`` (a condition on
+    year and month) restricts the ledger and spend body rows, for rebuilding
+    some periods only.  Derived frames are built once per instance so that a
+    job reusing them plans identical subtrees, which Spark computes once
+    (exchange reuse).
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, as_of: str | None = None, keep: Column | None = None):
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
+        self.keep = keep
         self._frames: dict[tuple[str, str], DataFrame] = {}
 
     def _memo(self, kind: str, table: str, build) -> DataFrame:
@@ -104,7 +117,8 @@ class DeliveredSheets:
         )
 
     def body(self, table: str) -> DataFrame:
-        return self._memo("body", table, lambda: body_rows(self.rows(table), SHAPES[table]))
+        keep = self.keep if table in LEDGER_TABLES else None
+        return self._memo("body", table, lambda: body_rows(self.rows(table), SHAPES[table], keep))
 
     def loadable(self, table: str) -> DataFrame:
         return self._memo("loadable", table, lambda: loadable_rows(self.body(table), SHAPES[table]))
