@@ -52,14 +52,30 @@ class LoadableInputs:
 
 
 class Pipeline:
-    """Every stage of the warehouse build as a lazily planned DataFrame."""
+    """Every stage of the warehouse build as a lazily planned DataFrame.
 
-    def __init__(self, inputs: LoadableInputs, as_of: str | None = None):
+    ``accounts``, ``products`` and ``ledger`` replace the clean chart of
+    accounts, the product dimension and the conformed ledger with stored
+    copies (for example the ODS tables), so later stages read those instead
+    of recomputing them from the inputs.
+    """
+
+    def __init__(
+        self,
+        inputs: LoadableInputs,
+        as_of: str | None = None,
+        accounts: DataFrame | None = None,
+        products: DataFrame | None = None,
+        ledger: DataFrame | None = None,
+    ):
         self.inputs = inputs
         self.spark = inputs.spark
         self.validity_as_of = as_of
         self._subtotals: dict = {}
         self._facts: dict = {}
+        for name, given in (("accounts", accounts), ("products", products), ("ods_ledger", ledger)):
+            if given is not None:
+                self.__dict__[name] = given
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, loaded_as_of: str | None = None) -> "Pipeline":

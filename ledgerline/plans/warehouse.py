@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import quality, statement
+from ledgerline.operators import quality
 from ledgerline.plans.pipeline import LoadableInputs, Pipeline
 from ledgerline.schemas import SHAPES, SHEET_TABLES
 from ledgerline.session import warehouse_root
@@ -354,13 +354,12 @@ def load_ods(
 
 def ods_pipeline(spark: SparkSession, wh: Warehouse) -> Pipeline:
     """A pipeline whose ledger and dimensions are the stored ODS tables."""
-    pipeline = Pipeline(wh.staging_inputs())
-    pipeline.__dict__["accounts"] = wh.table("ods.pl_struct")
-    pipeline.__dict__["products"] = wh.table("ods.prod").select("sku_code", "short_brand", "portfolio_type")
-    pipeline.__dict__["ods_ledger"] = wh.table("ods.ods_data").select(
-        "gl_code_sap", "amount", "year", "month", "sku_code", "source"
+    return Pipeline(
+        wh.staging_inputs(),
+        accounts=wh.table("ods.pl_struct"),
+        products=wh.table("ods.prod").select("sku_code", "short_brand", "portfolio_type"),
+        ledger=wh.table("ods.ods_data").select("gl_code_sap", "amount", "year", "month", "sku_code", "source"),
     )
-    return pipeline
 
 
 def load_star(spark: SparkSession, warehouse: Warehouse | None = None, formulas="as_written") -> DataFrame:
@@ -442,9 +441,11 @@ def rebuild_periods(
         (r["year"], r["month"]) for r in scoped.raw.select("year", "month").distinct().collect()
     }
     wh.replace_partitions("ods.ods_data", pipeline.ods_ledger.where(keep))
-    star = Pipeline(scoped)
-    star.__dict__["ods_ledger"] = wh.table("ods.ods_data").where(keep).select(
-        "gl_code_sap", "amount", "year", "month", "sku_code", "source"
+    star = Pipeline(
+        scoped,
+        ledger=wh.table("ods.ods_data").where(keep).select(
+            "gl_code_sap", "amount", "year", "month", "sku_code", "source"
+        ),
     )
     wh.replace_partitions("dds.fact_tbl", star.fact(formulas).where(keep))
     for table in ("ods.ods_data", "dds.fact_tbl"):
