@@ -29,3 +29,25 @@ def test_period_filter_reaches_the_scan(spark, data_dir):
     df = pipeline.inputs.raw.where(period_filter([(2023, 1)]))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [" in plan and "EqualNullSafe(year,2023)" in plan
+
+
+def test_shuffle_fallback_gives_the_same_fact(spark, data_dir):
+    """With broadcasts ruled out, every join shuffles and the result is unchanged."""
+    import collections
+
+    folder = str(data_dir / "odd")
+    expected = collections.Counter(map(tuple, pnl_fact_job(spark, folder).collect()))
+    spark.conf.set("ledgerline.broadcast.maxRows", "0")
+    spark.conf.set("ledgerline.broadcast.maxEstimatedBytes", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = pnl_fact_job(spark, folder)
+        plan = _plan(df)
+        got = collections.Counter(map(tuple, df.collect()))
+    finally:
+        for key in ("ledgerline.broadcast.maxRows", "ledgerline.broadcast.maxEstimatedBytes",
+                    "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+            spark.conf.unset(key)
+    assert "SortMergeJoin" in plan
+    assert got == expected
