@@ -23,6 +23,8 @@ from ledgerline.sources.sheets import DeliveredSheets, over_length_rows, raw_led
 
 BATCH_LOAD_ID = "full"
 
+RAW_LEDGER_COLUMNS = ["gl_code_sap", "amount", "year", "month", "sku_raw", "source", "row_index"]
+
 TEXT = "VARCHAR(255)"
 
 # Table -> (column DDL in storage order, partition columns).  Partition
@@ -49,31 +51,33 @@ TABLES: dict[str, tuple[list[tuple[str, str]], list[str]]] = {
         ],
         [],
     ),
+    # Staged rows are partitioned by period and load: a refresh reads only the
+    # periods it recomputes, and a replayed load replaces only its own files.
     "staging.stg_data": (
         [
             ("gl_code_sap", TEXT),
             ("amount", "DECIMAL(18,2)"),
-            ("year", "INT"),
-            ("month", "INT"),
             ("sku_raw", TEXT),
             ("source", "STRING"),
             ("row_index", "BIGINT"),
+            ("year", "INT"),
+            ("month", "INT"),
             ("load_id", "STRING"),
         ],
-        ["load_id"],
+        ["year", "month", "load_id"],
     ),
     "staging.stg_ap_brand": (
         [
             ("gl_code_sap", TEXT),
             ("amount", "DECIMAL(18,2)"),
-            ("year", "INT"),
-            ("month", "INT"),
             ("short_brand", TEXT),
             ("source", "STRING"),
             ("row_index", "BIGINT"),
+            ("year", "INT"),
+            ("month", "INT"),
             ("load_id", "STRING"),
         ],
-        ["load_id"],
+        ["year", "month", "load_id"],
     ),
     "staging.loaded_files": (
         [("table_name", "STRING"), ("file_name", "STRING"), ("load_id", "STRING")],
@@ -275,7 +279,7 @@ class Warehouse:
 
     def staging_inputs(self) -> LoadableInputs:
         """Loadable rows as held in staging (every load id)."""
-        raw = self.table("staging.stg_data").drop("load_id")
+        raw = self.table("staging.stg_data").select(*RAW_LEDGER_COLUMNS)
         spend = self.table("staging.stg_ap_brand").select(
             "gl_code_sap", "short_brand", "year", "month", "amount",
             F.col("source").alias("file_name"), "row_index",
