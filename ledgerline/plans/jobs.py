@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import normalize_sku
 from ledgerline.operators import allocation, dimensions, quality, reports, statement
+from ledgerline.plans import warehouse
 from ledgerline.plans.pipeline import LoadableInputs, Pipeline, subtotal_only
-from ledgerline.schemas import LEDGER_TABLES, SHEET_TABLES, SHAPES
+from ledgerline.schemas import LEDGER_TABLES, SHEET_TABLES
 from ledgerline.sources import sheets as sheet_ops
 from ledgerline.sources.sheets import DeliveredSheets
 
@@ -301,7 +302,6 @@ def mart_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return _pipeline(spark, folder).mart()
 
 
-__all__ = [name for name in globals() if name.endswith("_job")] + ["SHAPES"]
 
 
 # ---------------------------------------------------------------- warehouse loads
@@ -309,23 +309,17 @@ __all__ = [name for name in globals() if name.endswith("_job")] + ["SHAPES"]
 
 def load_staging_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load staging from the delivered sheets; returns row counts per staging table."""
-    from ledgerline.plans import warehouse
-
     return warehouse.load_staging(spark, DeliveredSheets(spark, folder))
 
 
 def load_ods_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load staging, then the ODS layer from it; returns row counts per ODS table."""
-    from ledgerline.plans import warehouse
-
     warehouse.load_staging(spark, DeliveredSheets(spark, folder))
     return warehouse.load_ods(spark, validity_as_of=VALIDITY_STAMP)
 
 
 def load_star_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load staging and ODS, then the star schema; returns row counts per star table."""
-    from ledgerline.plans import warehouse
-
     warehouse.load_staging(spark, DeliveredSheets(spark, folder))
     warehouse.load_ods(spark, validity_as_of=VALIDITY_STAMP)
     return warehouse.load_star(spark)
@@ -333,22 +327,16 @@ def load_star_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_build_job(spark: SparkSession, folder: str) -> DataFrame:
     """Full build: staging, ODS, star and the reporting view; row counts per object."""
-    from ledgerline.plans import warehouse
-
     return warehouse.build(spark, DeliveredSheets(spark, folder), validity_as_of=VALIDITY_STAMP)
 
 
 def data_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     """Full build, then the rows of the published reporting view."""
-    from ledgerline.plans import warehouse
-
     warehouse.build(spark, DeliveredSheets(spark, folder), validity_as_of=VALIDITY_STAMP)
     return spark.table(warehouse.MART_VIEW)
 
 
 def overwrite_periods_job(spark: SparkSession, folder: str, year: int = REBUILD_YEAR) -> DataFrame:
     """Rebuild the twelve months of ``year`` in the ledger and fact tables."""
-    from ledgerline.plans import warehouse
-
     periods = [(year, m) for m in range(1, 13)]
     return warehouse.overwrite_periods(spark, DeliveredSheets(spark, folder), periods)

@@ -77,3 +77,32 @@ def test_overwrite_periods_replaces_only_those(spark, golden_folder):
     assert spark.table("dds.fact_tbl").where("month = 7").count() == 0
     assert spark.table("ods.ods_data").where("month = 7").count() == 0
     assert empty_july.count() > 0
+
+
+def test_build_counts_follow_their_definitions(spark, data_dir, tmp_path):
+    """On data with nulls, repeats and conflicts every object holds the rows its definition names."""
+    from compare import duck_connection
+    from ledgerline.reference_sql import reference_sql
+
+    folder = str(data_dir / "odd")
+    got = {r["object_name"]: r["n_rows"] for r in warehouse.build(spark, DeliveredSheets(spark, folder)).collect()}
+    con = duck_connection(folder)
+    prelude = reference_sql("clean_accounts").rsplit("SELECT gl_code_sap", 1)[0]
+
+    def n(cte):
+        return con.execute(prelude + f"SELECT count(*) FROM {cte}").fetchone()[0]
+
+    assert got == {
+        "staging.pl_struct": n("acc_load"),
+        "staging.prod": n("prod_load"),
+        "staging.stg_data": n("raw"),
+        "staging.stg_ap_brand": n("spend_load"),
+        "ods.pl_struct": n("accounts"),
+        "ods.prod": n("products"),
+        "ods.ods_data": n("ods"),
+        "dds.dim_pl": n("accounts"),
+        "dds.dim_prods": n("products"),
+        "dds.fact_tbl": n("fact"),
+        "dds.dim_calendar": 12,
+        "data_mart.data_mart": n("fact"),
+    }
