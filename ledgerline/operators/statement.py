@@ -40,8 +40,9 @@ class Subtotal:
                 raise ValueError(f"subtotal {self.name!r}: sign must be '+' or '-', got {sign!r}")
 
 
-# The subtotals exactly as the reference pipeline writes them: 3NSV, Gross
-# Profit and ST Contribution have their operands in the order its code uses.
+# The subtotals as the warehouse has always booked them: 3NSV, Gross Profit
+# and ST Contribution take their operands in an order that flips or shifts
+# their sign against conventional accounting (kept so existing reports match).
 AS_WRITTEN = (
     Subtotal("NSV", (("+", "gross_sales"), ("-", "duties"), ("-", "discounts")), code="1"),
     Subtotal("3NSV", (("+", "selling_cost"), ("-", "NSV")), line="3NSV"),

@@ -16,7 +16,7 @@ LEDGER_AMOUNT = T.DecimalType(24, 6)
 FACT_AMOUNT = T.DecimalType(38, 6)
 TOTAL_MONEY = T.DecimalType(28, 2)
 
-# Longest text a warehouse column accepts (the reference DDL uses varchar(255)).
+# Longest text a warehouse text column accepts (columns are varchar(255)).
 MAX_TEXT_LENGTH = 255
 
 # Account code that raw sales rows carry until the Gross sales account is looked up.
