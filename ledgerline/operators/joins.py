@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ DEFAULT_BROADCAST_ROWS = 500_000
 # joins, so below this value the side is small whatever its row count.
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 _ROWS_KEY = "ledgerline.broadcast.maxRows"
+# Frames persisted by size checks inside an open ``released_after`` scope.
+_SCOPES: list[list[DataFrame]] = []
 _BYTES_KEY = "ledgerline.broadcast.maxEstimatedBytes"
 
 
@@ -41,11 +45,29 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
         return F.broadcast(df)
     kept = df.persist()
     if kept.limit(limit + 1).count() <= limit:
+        if _SCOPES:
+            _SCOPES[-1].append(kept)
         return F.broadcast(kept)
     kept.unpersist()
     return df
 
 
+@contextmanager
+def released_after():
+    """Release the frames that size checks cache while the block runs.
+
+    For eager steps (a warehouse load, a stream micro-batch): once their
+    writes are done the cached lookup sides are no longer needed, so a
+    long-running stream does not accumulate one set of caches per batch.
+    """
+    _SCOPES.append([])
+    try:
+        yield
+    finally:
+        for frame in _SCOPES.pop():
+            frame.unpersist()
+
+
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a side whose size is fixed by construction (a parameter list, a calendar)."""
     return F.broadcast(df)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality
+from ledgerline.operators.joins import released_after
 from ledgerline.plans.pipeline import LoadableInputs, Pipeline
 from ledgerline.schemas import SHAPES, SHEET_TABLES
 from ledgerline.session import warehouse_root
@@ -51,33 +52,34 @@ TABLES: dict[str, tuple[list[tuple[str, str]], list[str]]] = {
         ],
         [],
     ),
-    # Staged rows are partitioned by period and load: a refresh reads only the
-    # periods it recomputes, and a replayed load replaces only its own files.
+    # Staged rows are partitioned by load (a replayed load replaces only its
+    # own files) and written sorted by period, so that a refresh reading a few
+    # periods skips the other row groups by their min/max statistics.
     "staging.stg_data": (
         [
             ("gl_code_sap", TEXT),
             ("amount", "DECIMAL(18,2)"),
+            ("year", "INT"),
+            ("month", "INT"),
             ("sku_raw", TEXT),
             ("source", "STRING"),
             ("row_index", "BIGINT"),
-            ("year", "INT"),
-            ("month", "INT"),
             ("load_id", "STRING"),
         ],
-        ["year", "month", "load_id"],
+        ["load_id"],
     ),
     "staging.stg_ap_brand": (
         [
             ("gl_code_sap", TEXT),
             ("amount", "DECIMAL(18,2)"),
+            ("year", "INT"),
+            ("month", "INT"),
             ("short_brand", TEXT),
             ("source", "STRING"),
             ("row_index", "BIGINT"),
-            ("year", "INT"),
-            ("month", "INT"),
             ("load_id", "STRING"),
         ],
-        ["year", "month", "load_id"],
+        ["load_id"],
     ),
     "staging.loaded_files": (
         [("table_name", "STRING"), ("file_name", "STRING"), ("load_id", "STRING")],
@@ -164,6 +166,9 @@ TABLES: dict[str, tuple[list[tuple[str, str]], list[str]]] = {
     ),
 }
 
+# Columns each task sorts its rows by before writing (see the staging tables).
+CLUSTER_BY = {"staging.stg_data": ["year", "month"], "staging.stg_ap_brand": ["year", "month"]}
+
 DATABASES = ["staging", "ods", "dds", "data_mart"]
 MART_VIEW = "data_mart.data_mart"
 
@@ -225,7 +230,11 @@ class Warehouse:
         return [name for name, _ in TABLES[table][0]]
 
     def _shaped(self, table: str, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(c) for c in self.columns(table)])
+        shaped = df.select(*[F.col(c) for c in self.columns(table)])
+        if table in CLUSTER_BY:
+            # Partition columns first, so the writer needs no further sort.
+            shaped = shaped.sortWithinPartitions(*TABLES[table][1], *CLUSTER_BY[table])
+        return shaped
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (columns matched by name)."""
@@ -394,11 +403,12 @@ def build(
 ) -> DataFrame:
     """Sources -> staging -> ODS -> star -> reporting view, in one run."""
     wh = warehouse or Warehouse(spark)
-    require_lines(Pipeline(LoadableInputs.from_sheets(sheets)))
-    load_staging(spark, sheets, wh)
-    load_ods(spark, wh, validity_as_of)
-    load_star(spark, wh, formulas)
-    publish_mart(spark)
+    with released_after():
+        require_lines(Pipeline(LoadableInputs.from_sheets(sheets)))
+        load_staging(spark, sheets, wh)
+        load_ods(spark, wh, validity_as_of)
+        load_star(spark, wh, formulas)
+        publish_mart(spark)
     return wh.counts(STAGING_OBJECTS + ODS_OBJECTS + STAR_OBJECTS + [MART_VIEW])
 
 
