@@ -59,13 +59,15 @@ def trim_footer(rows: DataFrame, footer_rows: int, keep: Column | None = None) -
 def body_rows(rows: DataFrame, shape: SheetShape, keep: Column | None = None) -> DataFrame:
     """Data rows of every file: footers cut per file, replayed copies once.
 
-    Rows equal in every column (a file loaded twice) count once; lines
-    repeated inside a sheet differ in row_index and all stay.  The
-    de-duplication is a hash aggregation on all columns with map-side
-    combine; copies of one row share every key, so a hot SKU or a large file
-    does not gather in one task.
+    A file loaded twice repeats its rows with every column equal, and rows
+    that share a file and row index are always such copies, so one row is
+    kept per (file_name, row_index).  Keying the de-duplication on those two
+    columns lets Catalyst prune every column a job does not use down to the
+    Parquet scan and keeps the shuffle narrow; lines repeated inside a sheet
+    differ in row_index and all stay.  Copies of one row share the key, so a
+    hot SKU or a large file does not gather in one task.
     """
-    return trim_footer(rows, shape.footer_rows, keep).distinct()
+    return trim_footer(rows, shape.footer_rows, keep).dropDuplicates(["file_name", "row_index"])
 
 
 def loadable_rows(body: DataFrame, shape: SheetShape) -> DataFrame:

@@ -24,13 +24,24 @@ def test_line_totals_are_one_aggregation(spark, data_dir):
 
 
 def test_period_filter_reaches_the_scan(spark, data_dir):
+    from ledgerline.plans.pipeline import LoadableInputs
+    from ledgerline.sources.sheets import DeliveredSheets
+
     folder = str(data_dir / "sf0.001")
-    pipeline = Pipeline.from_folder(spark, folder)
-    df = pipeline.inputs.raw.where(period_filter([(2023, 1)]))
+    sheets = DeliveredSheets(spark, folder, keep=period_filter([(2023, 1)]))
+    df = LoadableInputs.from_sheets(sheets).raw
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [" in plan and "EqualNullSafe(year,2023)" in plan
 
 
+def test_narrow_jobs_read_only_their_columns(spark, data_dir):
+    from ledgerline.plans.jobs import unknown_skus_job
+
+    plan = _plan(unknown_skus_job(spark, str(data_dir / "sf0.001")))
+    schemas = [line for line in plan.split("\n") if "cost_rows" in line and "ReadSchema" in line]
+    assert schemas and all("loaded_at" not in line and "year" not in line for line in schemas)
+
+
 def test_shuffle_fallback_gives_the_same_fact(spark, data_dir):
     """With broadcasts ruled out, every join shuffles and the result is unchanged."""
     import collections
