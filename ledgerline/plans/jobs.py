@@ -63,6 +63,7 @@ def resolve_sales_account_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_validity_job(spark: SparkSession, folder: str, as_of: str | None = VALIDITY_STAMP) -> DataFrame:
+    """Product dimension stamped valid from ``as_of`` (None: the local time now) to the open end."""
     return _pipeline(spark, folder).product_validity(as_of)
 
 
@@ -84,6 +85,7 @@ def type_violations_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_sku_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw SKU spelling in sales and cost sheets with its integer SKU."""
     sheets = DeliveredSheets(spark, folder)
     texts = (
         sheets.body("sales_rows")
@@ -95,6 +97,7 @@ def normalize_sku_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_skus_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw SKU spellings matching no product, per sheet kind, with row counts and amounts."""
     sheets = DeliveredSheets(spark, folder)
     products = Pipeline(LoadableInputs.from_sheets(sheets)).products
     return reduce(
@@ -104,6 +107,7 @@ def unknown_skus_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def footer_control_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger and spend file's body total against the grand total in its footer."""
     sheets = DeliveredSheets(spark, folder)
     return reduce(
         DataFrame.unionByName, [quality.footer_control_totals(t, sheets.rows(t)) for t in LEDGER_TABLES]
@@ -118,6 +122,7 @@ def replayed_deliveries_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and amounts per period by months between the period and the load."""
     sheets = DeliveredSheets(spark, folder)
     return reduce(DataFrame.unionByName, [quality.late_arrivals(t, sheets.body(t)) for t in LEDGER_TABLES])
 
@@ -150,6 +155,7 @@ def extract_brand_spend_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_rows_job(spark: SparkSession, folder: str, table: str = "sales_rows", n: int = PREVIEW_ROWS) -> DataFrame:
+    """Preview: the first ``n`` body rows of ``table`` by file name, then row index."""
     return sheet_ops.first_rows(DeliveredSheets(spark, folder).body(table), n)
 
 
@@ -237,6 +243,7 @@ def pnl_fact_conventional_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pnl_as_of_job(spark: SparkSession, folder: str, as_of: str = HISTORY_AS_OF) -> DataFrame:
+    """The fact table as it stood at a past load time: only files loaded by ``as_of`` (UTC) count."""
     return _pipeline(spark, folder, loaded_as_of=as_of).fact("as_written")
 
 
@@ -253,6 +260,7 @@ def subtotal_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def custom_subtotals_job(spark: SparkSession, folder: str, formulas=statement.CONVENTIONAL) -> DataFrame:
+    """Subtotal rows under any formula set (a sequence of ``statement.Subtotal``)."""
     return _pipeline(spark, folder).subtotals(formulas)
 
 
@@ -260,6 +268,7 @@ def custom_subtotals_job(spark: SparkSession, folder: str, formulas=statement.CO
 
 
 def top_skus_by_contribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, the ten SKUs with the largest conventional ST Contribution."""
     return reports.top_skus_by_contribution(_pipeline(spark, folder).comparison)
 
 
@@ -273,6 +282,7 @@ def unmapped_ledger_accounts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_orphans_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose product, account or month has no dimension row, by kind and value."""
     p = _pipeline(spark, folder)
     return reports.star_orphans(p.fact(), p.products, p.accounts)
 
