@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import text_key, valid_month
 from ledgerline.operators.joins import bounded_broadcast, broadcast_if_small
-from ledgerline.schemas import FACT_AMOUNT
+from ledgerline.schemas import FACT_AMOUNT, LINE_COLUMN_NAMES
+
+# Statement columns of the per-SKU statement, summed in the brand statement.
+SUBTOTAL_NAMES = ["nsv", "three_nsv", "gross_profit", "st_contribution"]
+STATEMENT_COLUMNS = LINE_COLUMN_NAMES + SUBTOTAL_NAMES
 
 MART_COLUMNS = [
     "gl_code_sap",
@@ -140,3 +144,20 @@ def star_orphans(fact: DataFrame, products: DataFrame, accounts: DataFrame) -> D
     )
     orphans = flagged.select(F.explode(F.filter(kinds, lambda x: x.isNotNull())).alias("_o"))
     return orphans.groupBy("_o.kind", "_o.key_value").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def brand_pnl_statement(wide: DataFrame, products: DataFrame) -> DataFrame:
+    """Per brand and month: the statement columns summed over the brand's SKUs.
+
+    Starts from the per-SKU statement (lines and as-written subtotals), keeps
+    SKUs of the product dimension, and sums each column over the brand's
+    SKUs (null when no SKU has it).  A subtotal sum covers only the SKUs that
+    reach that subtotal; ``n_skus`` and ``n_<subtotal>`` say how many do.
+    """
+    p = broadcast_if_small(products.select(F.col("sku_code").alias("_p_sku"), "short_brand"))
+    rows = wide.join(p, wide["sku_code"].cast("long") == p["_p_sku"], "inner")
+    sums = [F.sum(c).cast(FACT_AMOUNT).alias(c) for c in STATEMENT_COLUMNS]
+    counts = [F.count(c).alias(f"n_{c}") for c in SUBTOTAL_NAMES]
+    return rows.groupBy("short_brand", "year", "month").agg(
+        F.count(F.lit(1)).alias("n_skus"), *sums, *counts
+    )

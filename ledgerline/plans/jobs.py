@@ -307,6 +307,12 @@ def pnl_by_account_level_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.pnl_by_account_level(_pipeline(spark, folder).mart())
 
 
+def brand_pnl_statement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly P&L statement per brand: lines and subtotals summed over the brand's SKUs."""
+    p = _pipeline(spark, folder)
+    return reports.brand_pnl_statement(p.wide, p.products)
+
+
 def mart_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Reporting-view rows computed without writing the warehouse."""
     return _pipeline(spark, folder).mart()
