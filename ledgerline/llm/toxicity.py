@@ -38,9 +38,9 @@ SUSPICIOUS = re.compile(
     # single letters set apart by one separator
     rf"(?<![\w{_SIGNS}])[\w@$](?:[ .*_-][\w@$]){{2,}}(?![\w{_SIGNS}])"
     # a sign between or before letters
-    rf"|(?:{_LETTER}+[{_SIGNS}]+|[{_SIGNS}]+)(?={_LETTER})[\w{_SIGNS}]*(?<!!)"
+    rf"|(?<![\w{_SIGNS}])(?={_LETTER}*[{_SIGNS}]+{_LETTER})[\w{_SIGNS}]*(?<!!)"
     # a letter three times or more
-    rf"|{_LETTER}*({_LETTER})\1\1{_LETTER}*"
+    r"|\b(?=\w*?([^\W\d_])\1\1)\w+"
 )
 WORD = re.compile(rf"{_LETTER}+")
 STEMS = (4, 5)
@@ -52,6 +52,24 @@ _CLASS[ord("a") : ord("z") + 1] = _CLASS[ord("A") : ord("Z") + 1] = np.arange(1,
 _CLASS[128:] = 27
 
 
+# Kinds of characters for a quick look at a text: 1 letter, 2 sign that may stand for one, 0 other.
+_KIND = np.ones(0x110000, np.uint8)
+_KIND[:128] = np.minimum(_CLASS[:128], 1)
+_KIND[[ord(c) for c in DISGUISES]] = 2
+
+
+def may_be_disguised(text: str) -> bool:
+    """Whether ``SUSPICIOUS`` can match at all; most texts are settled here."""
+    raw = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kind = _KIND[raw]
+    same = (raw[1:] == raw[:-1]) & (kind[1:] > 0)
+    if ((kind[:-1] == 2) & (kind[1:] > 0)).any() or (same[1:] & same[:-1]).any():
+        return True
+    gap = np.r_[True, kind == 0, True]
+    single = gap[:-2] & ~gap[1:-1] & gap[2:]
+    return bool((single[:-4] & single[2:-2] & single[4:]).any())
+
+
 def character_model(docs: DataFrame) -> np.ndarray:
     """Log-probability of each character class after two others, from all texts."""
 
@@ -113,7 +131,8 @@ class Restorer:
         return found
 
     def __call__(self, text: str | None) -> str:
-        return SUSPICIOUS.sub(self._replace, (text or "").lower())
+        lowered = (text or "").lower()
+        return SUSPICIOUS.sub(self._replace, lowered) if may_be_disguised(lowered) else lowered
 
 
 def _features(words: set[str]) -> set[str]:
@@ -140,13 +159,13 @@ class ToxicityModel:
     def score(self, text: Column) -> Column:
         """Probability that the text is toxic, from its whole restored wording."""
         restore, evidence, base = Restorer(self.characters), self.evidence, self.base
-        beginnings = {n: {k for k in evidence if k.endswith("~") and len(k) == n + 1} for n in STEMS}
+        beginnings = {n: {k[:-1] for k in evidence if k.endswith("~") and len(k) == n + 1} for n in STEMS}
 
         def logit(raw: str | None) -> float:
             words = set(WORD.findall(restore(raw)))
             hits = words & evidence.keys()
             for n, known in beginnings.items():
-                hits |= {w for w in words if f"{w[:n]}~" in known} if known else set()
+                hits |= {w for w in words if w[:n] in known} if known else set()
             forms = lambda w: (w, *(f"{w[:n]}~" for n in STEMS))
             return base + sum(max(evidence.get(f, 0.0) for f in forms(w)) for w in hits)
 
@@ -202,7 +221,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, least_ev
     for r in rows:
         t, c = r["toxic"] + 0.5, r["clean"] + 0.5
         low = math.log(t / (toxic + 1)) - math.log(c / (clean + 1)) - 2 * math.sqrt(1 / t + 1 / c)
-        if r["feature"] and low >= least_evidence:
+        # Beginnings that harmless words share too would only blur the words themselves.
+        shared = r["feature"].endswith("~") and r["toxic"] < 20 * r["clean"]
+        if r["feature"] and low >= least_evidence and not shared:
             evidence[r["feature"]] = low
     return ToxicityModel(characters, evidence, math.log((toxic + 0.5) / (clean + 0.5)))
 
