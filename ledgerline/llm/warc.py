@@ -21,9 +21,12 @@ from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.fs as pafs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.common import stored
+
 PIECE = 1 << 20
 GZIP = 31  # zlib's window size for gzip members
 INDEX_SCHEMA = "archive string, offset long, length long, record_id string, record_type string"
@@ -65,45 +68,32 @@ def record_bytes(record_id: str, kind: str, uri: str | None, refers_to: str | No
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def write_whole_archives(pages: DataFrame, folder: str, archives: int) -> DataFrame:
-    """Write pages as WARC records into ``archives`` files, each a single gzip stream.
+def write_whole_archives(pages: DataFrame, folder: str) -> DataFrame:
+    """Write each partition of ``pages`` as one WARC archive that is a single gzip stream.
 
     ``pages`` has record_id, url, html, record_type, refers_to and payload_digest.
-    Returns the path of each archive.
+    Returns the path of each archive; empty partitions have none.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done, name, out, gz = [], None, None, None
+        name = f"pages-{TaskContext.get().partitionId():06d}.warc.gz"
+        part, out, gz = f"{name}.{uuid.uuid4().hex}", None, zlib.compressobj(1, zlib.DEFLATED, GZIP)
         files, root = _located(folder)
-        files.create_dir(root)
-
-        def close() -> None:
-            if out is not None:
-                out.write(gz.flush())
-                out.close()
-                _finish(files, f"{root}/{part}", f"{root}/{name}")
-                done.append(f"{folder}/{name}")
-
         for batch in batches:
             for row in batch.to_pylist():
-                if name != (own := f"pages-{row['archive']:06d}.warc.gz"):
-                    close()
-                    name, part = own, f"{own}.{uuid.uuid4().hex}"
-                    out, gz = files.open_output_stream(f"{root}/{part}", compression=None), zlib.compressobj(1, zlib.DEFLATED, GZIP)
+                if out is None:
+                    files.create_dir(root)
+                    out = files.open_output_stream(f"{root}/{part}", compression=None)
                 payload = (row["html"] or "").encode()
-                record = record_bytes(row["record_id"], row["record_type"], row["url"], row["refers_to"], row["payload_digest"], payload)
-                out.write(gz.compress(record))
-        close()
-        yield pa.RecordBatch.from_arrays([pa.array(done, pa.string())], ["archive"])
+                out.write(gz.compress(record_bytes(row["record_id"], row["record_type"], row["url"], row["refers_to"], row["payload_digest"], payload)))
+        if out is not None:
+            out.write(gz.flush())
+            out.close()
+            _finish(files, f"{root}/{part}", f"{root}/{name}")
+            yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"])], ["archive"])
 
     columns = ["record_id", "url", "html", "record_type", "refers_to", "payload_digest"]
-    number = F.pmod(F.xxhash64("record_id"), F.lit(archives)).cast("int")
-    return (
-        pages.select(number.alias("archive"), *columns)
-        .repartition(archives, "archive")
-        .sortWithinPartitions("archive", "record_id")
-        .mapInArrow(write, "archive string")
-    )
+    return pages.select(*columns).mapInArrow(write, "archive string")
 
 
 class _Inflated:
@@ -182,7 +172,7 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                     to.open_output_stream(f"{root}/{name}.index.{attempt}", compression=None) as index,
                 ):
                     for fields, head, block in _records(source):
-                        gz = zlib.compressobj(1, zlib.DEFLATED, GZIP)
+                        gz = zlib.compressobj(wbits=GZIP)
                         member = gz.compress(head + block + b"\r\n\r\n") + gz.flush()
                         entry = {
                             "archive": f"{folder}/{name}", "offset": offset, "length": len(member),
@@ -254,13 +244,15 @@ def with_revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     """
     record_id = lambda page: F.concat(F.lit("urn:page:"), page.cast("string"))
     html = F.coalesce("html", F.lit(""))
-    digests = pages.select("page_id", F.sha2(html, 256).alias("payload_digest"), F.octet_length(html).alias("bytes"))
-    first = digests.where(F.col("bytes") >= least_bytes).groupBy("payload_digest").agg(F.min("page_id").alias("first"))
-    again = digests.join(first, "payload_digest").where("page_id <> first").select("page_id", "payload_digest", "first").distinct()
+    digests = pages.select("page_id", F.sha2(html, 256).alias("digest"), F.xxhash64(html).alias("copy"), F.octet_length(html).alias("bytes"))
+    first = digests.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
+    again = digests.join(first, "digest").where("page_id <> first").select("page_id", "copy", "first").distinct()
+    # Stored, its size is known before the pages are read: a small table saves them a shuffle.
+    again = stored(again, "revisits")
     revisits = F.col("first").isNotNull()
     return (
-        pages.select("page_id", "url", "html", F.sha2(html, 256).alias("payload_digest"))
-        .join(again, ["page_id", "payload_digest"], "left")
+        pages.select("page_id", "url", "html", F.sha2(html, 256).alias("payload_digest"), F.xxhash64(html).alias("copy"))
+        .join(again, ["page_id", "copy"], "left")
         .select(
             F.coalesce(record_id(F.col("page_id")), F.lit("urn:page:")).alias("record_id"), "url", "html", "payload_digest",
             F.when(revisits, "revisit").otherwise("response").alias("record_type"),
