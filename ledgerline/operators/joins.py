@@ -2,70 +2,30 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a side may have to be broadcast.  Lookup sides here are narrow
-# (a key and a few short columns), so this stays well under executor memory.
-DEFAULT_BROADCAST_ROWS = 500_000
-# Largest planner size estimate broadcast without counting (Spark's own
-# default broadcast threshold).  The estimate starts from file sizes and never
-# grows through filters, projections or aggregations, and multiplies through
-# joins, so below this value the side is small whatever its row count.
+# Largest planner size estimate that is broadcast at once (Spark's own default
+# threshold).  The estimate starts from file sizes and never grows through
+# filters, projections or aggregations, and multiplies through joins, so below
+# this value the side is small whatever its row count.
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
-_ROWS_KEY = "ledgerline.broadcast.maxRows"
-# Frames persisted by size checks inside an open ``released_after`` scope.
-_SCOPES: list[list[DataFrame]] = []
 _BYTES_KEY = "ledgerline.broadcast.maxEstimatedBytes"
 
 
-def _conf_int(df: DataFrame, key: str, default: int) -> int:
-    value = df.sparkSession.conf.get(key, None)
-    return int(value) if value else default
-
-
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` (an upper bound for scans, filters and aggregates)."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it is provably small; otherwise leave it to a shuffle join.
-
-    First the planner's size estimate is consulted (no job runs).  When it is
-    inconclusive, the frame is persisted and counted up to ``max_rows + 1``
-    rows: a small frame stays cached and is broadcast from the cache, so it
-    is computed once; a large one is released and joined by shuffle, where
-    adaptive execution splits skewed keys.
-    """
-    limit = _conf_int(df, _ROWS_KEY, DEFAULT_BROADCAST_ROWS) if max_rows is None else max_rows
-    if estimated_bytes(df) <= _conf_int(df, _BYTES_KEY, DEFAULT_BROADCAST_BYTES):
-        return F.broadcast(df)
-    kept = df.persist()
-    if kept.limit(limit + 1).count() <= limit:
-        if _SCOPES:
-            _SCOPES[-1].append(kept)
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
-
-
-@contextmanager
-def released_after():
-    """Release the frames that size checks cache while the block runs.
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark ``df`` for broadcast when the planner's estimate proves it small.
 
-    For eager steps (a warehouse load, a stream micro-batch): once their
-    writes are done the cached lookup sides are no longer needed, so a
-    long-running stream does not accumulate one set of caches per batch.
+    Planning starts no job.  Other sides are joined by shuffle, where adaptive
+    execution broadcasts them after all if they turn out small, and splits skewed keys.
     """
-    _SCOPES.append([])
-    try:
-        yield
-    finally:
-        for frame in _SCOPES.pop():
-            frame.unpersist()
+    limit = df.sparkSession.conf.get(_BYTES_KEY, None)
+    return F.broadcast(df) if estimated_bytes(df) <= int(limit or DEFAULT_BROADCAST_BYTES) else df
 
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:

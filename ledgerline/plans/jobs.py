@@ -330,15 +330,17 @@ def load_staging_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_ods_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load staging, then the ODS layer from it; returns row counts per ODS table."""
-    warehouse.load_staging(spark, DeliveredSheets(spark, folder))
-    return warehouse.load_ods(spark, validity_as_of=VALIDITY_STAMP)
+    run = warehouse.Warehouse(spark)
+    warehouse.load_staging(spark, DeliveredSheets(spark, folder), run)
+    return warehouse.load_ods(spark, run, VALIDITY_STAMP)
 
 
 def load_star_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load staging and ODS, then the star schema; returns row counts per star table."""
-    warehouse.load_staging(spark, DeliveredSheets(spark, folder))
-    warehouse.load_ods(spark, validity_as_of=VALIDITY_STAMP)
-    return warehouse.load_star(spark)
+    run = warehouse.Warehouse(spark)
+    warehouse.load_staging(spark, DeliveredSheets(spark, folder), run)
+    warehouse.load_ods(spark, run, VALIDITY_STAMP)
+    return warehouse.load_star(spark, run)
 
 
 def warehouse_build_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,8 +350,9 @@ def warehouse_build_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     """Full build, then the rows of the published reporting view."""
-    warehouse.build(spark, DeliveredSheets(spark, folder), validity_as_of=VALIDITY_STAMP)
-    return spark.table(warehouse.MART_VIEW)
+    run = warehouse.Warehouse(spark)
+    warehouse.build(spark, DeliveredSheets(spark, folder), run, VALIDITY_STAMP)
+    return run.mart()
 
 
 def overwrite_periods_job(spark: SparkSession, folder: str, year: int = REBUILD_YEAR) -> DataFrame:

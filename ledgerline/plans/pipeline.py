@@ -3,8 +3,7 @@
 ``Pipeline`` builds each intermediate DataFrame once and hands the same object
 to every consumer, so a job that needs, say, the conformed ledger both as
 detail rows and as the input of the line totals plans one subtree that Spark
-computes once.  Nothing here runs a job except the bounded size checks that
-decide broadcasts.
+computes once.  Nothing here runs a job.
 """
 
 from __future__ import annotations

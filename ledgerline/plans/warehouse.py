@@ -1,22 +1,25 @@
 """The warehouse: staging, ODS and star layers plus the reporting view.
 
 Layers are catalog databases of Parquet tables stored under one root folder
-(by default the session's warehouse directory).  Tables are created if absent
-with explicit locations, written by column name, and replaced on every full
-load, so a rerun never appends twice.  The ledger and fact tables are
+(by default the session's warehouse directory).  Every load writes new folders,
+reads and returns only what it wrote, and as its last step points the catalog at
+them.  So loads may overlap: none sees another's half-written files, and the one
+that finishes last is what the tables show.  The ledger and fact tables are
 partitioned by (year, month): a refresh replaces only the periods it touched.
+
+Folders that no table points to any more stay on disk, since a running query may
+still read them; remove old ones when no query from before the last load runs.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality
-from ledgerline.operators.joins import released_after
 from ledgerline.plans.pipeline import LoadableInputs, Pipeline
 from ledgerline.schemas import SHAPES, SHEET_TABLES
 from ledgerline.session import warehouse_root
@@ -85,6 +88,23 @@ TABLES: dict[str, tuple[list[tuple[str, str]], list[str]]] = {
         [("table_name", "STRING"), ("file_name", "STRING"), ("load_id", "STRING")],
         ["load_id"],
     ),
+    # Streamed sheet rows as they arrived, footers included: a workbook may come in several batches.
+    "staging.arrived_rows": (
+        [
+            ("table_name", "STRING"),
+            ("file_name", "STRING"),
+            ("row_index", "BIGINT"),
+            ("loaded_at", "TIMESTAMP"),
+            ("gl_code_sap", "STRING"),
+            ("sku_code", "STRING"),
+            ("short_brand", "STRING"),
+            ("year", "INT"),
+            ("month", "INT"),
+            ("amount", "DECIMAL(18,2)"),
+            ("load_id", "STRING"),
+        ],
+        ["load_id"],
+    ),
     "staging.rejected_rows": (
         [
             ("table_name", "STRING"),
@@ -167,7 +187,14 @@ TABLES: dict[str, tuple[list[tuple[str, str]], list[str]]] = {
 }
 
 # Columns each task sorts its rows by before writing (see the staging tables).
-CLUSTER_BY = {"staging.stg_data": ["year", "month"], "staging.stg_ap_brand": ["year", "month"]}
+CLUSTER_BY = {
+    "staging.stg_data": ["year", "month"],
+    "staging.stg_ap_brand": ["year", "month"],
+    "staging.arrived_rows": ["file_name"],
+}
+
+#: What partition folders are called where the value is null.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 DATABASES = ["staging", "ods", "dds", "data_mart"]
 MART_VIEW = "data_mart.data_mart"
@@ -179,40 +206,41 @@ STAR_OBJECTS = ["dds.dim_pl", "dds.dim_prods", "dds.fact_tbl", "dds.dim_calendar
 # Lines whose account codes the build books to; all must exist in the chart.
 REQUIRED_LINES = ["Gross sales", "3NSV", "Gross Profit", "ST Contribution"]
 
-MART_SQL = """
-CREATE OR REPLACE VIEW data_mart.data_mart AS
+MART_ROWS = """
 SELECT f.gl_code_sap, f.amount, f.year, f.month, f.sku_code, f.source,
        p.short_brand, p.portfolio_type,
        a.pl_structure_level_1, a.pl_structure_level_2, a.pl_structure_level_3,
        c.half_year, c.quarter
-FROM dds.fact_tbl f
-LEFT JOIN dds.dim_prods p ON f.sku_code = p.sku_code
-LEFT JOIN dds.dim_pl a ON f.gl_code_sap = a.gl_code_sap
-LEFT JOIN dds.dim_calendar c ON f.month = c.month
+FROM {fact} f
+LEFT JOIN {products} p ON f.sku_code = p.sku_code
+LEFT JOIN {accounts} a ON f.gl_code_sap = a.gl_code_sap
+LEFT JOIN {calendar} c ON f.month = c.month
 """
+MART_TABLES = {
+    "fact": "dds.fact_tbl", "products": "dds.dim_prods", "accounts": "dds.dim_pl", "calendar": "dds.dim_calendar",
+}
+
+Period = tuple[int | None, int | None]
 
 
-@contextmanager
-def _overwrite_mode(spark: SparkSession, mode: str):
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, mode)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+def _ddl(table: str) -> str:
+    """Column types as Parquet files hold them."""
+    return ", ".join(f"{name} {ddl.replace(TEXT, 'STRING')}" for name, ddl in TABLES[table][0])
 
 
 class Warehouse:
-    """Catalog tables of the three layers under one root folder."""
+    """One run's view of the layers: what it has written itself, and else the catalog's tables."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        self._own: dict[str, DataFrame] = {}
+        # Tables whose folders wait for publish(), with the partitions to replace (None: all).
+        self._waiting: list[tuple[str, str, list[tuple] | None]] = []
 
-    def location(self, table: str) -> str:
+    def new_folder(self, table: str) -> str:
         db, name = table.split(".")
-        return f"{self.root}/{db}.db/{name}"
+        return f"{self.root}/{db}.db/{name}/{uuid.uuid4().hex[:12]}"
 
     def create(self) -> None:
         """Create the four databases and every layer table if absent."""
@@ -223,65 +251,103 @@ class Warehouse:
             parts = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet{parts} "
-                f"LOCATION '{self.location(table)}'"
+                f"LOCATION '{self.new_folder(table)}'"
             )
 
-    def columns(self, table: str) -> list[str]:
-        return [name for name, _ in TABLES[table][0]]
-
-    def _shaped(self, table: str, df: DataFrame) -> DataFrame:
-        shaped = df.select(*[F.col(c) for c in self.columns(table)])
+    def _write(self, table: str, df: DataFrame) -> tuple[str, DataFrame]:
+        """Write ``df`` (columns matched by name) to a new folder and read it back."""
+        columns, partitions = TABLES[table]
+        shaped = df.select(*[F.col(name).cast(ddl.replace(TEXT, "string")).alias(name) for name, ddl in columns])
         if table in CLUSTER_BY:
             # Partition columns first, so the writer needs no further sort.
-            shaped = shaped.sortWithinPartitions(*TABLES[table][1], *CLUSTER_BY[table])
-        return shaped
+            shaped = shaped.sortWithinPartitions(*partitions, *CLUSTER_BY[table])
+        elif partitions:
+            # Large periods split and small ones share a task, so no task writes a file for every period.
+            shaped = shaped.hint("rebalance", *partitions)
+        path = self.new_folder(table)
+        shaped.write.partitionBy(*partitions).parquet(path)
+        return path, self.spark.read.schema(_ddl(table)).parquet(path)
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Replace the whole table with ``df`` (columns matched by name)."""
-        with _overwrite_mode(df.sparkSession, "static"):
-            self._shaped(table, df).write.insertInto(table, overwrite=True)
+        """Replace the whole table; others see it after ``publish``."""
+        path, self._own[table] = self._write(table, df)
+        self._waiting.append((table, path, None))
 
-    def replace_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace only the partitions that ``df`` has rows for.
+    def replace_partitions(self, table: str, df: DataFrame, also: list[tuple] = ()) -> DataFrame:
+        """Replace the partitions that ``df`` has rows for, and empty those in ``also`` that it hasn't.
 
-        The mode is set on the frame's own session: inside ``foreachBatch``
-        a micro-batch belongs to a session of its own.
+        Returns the rows as written; others see them after ``publish``.
         """
-        with _overwrite_mode(df.sparkSession, "dynamic"):
-            self._shaped(table, df).write.insertInto(table, overwrite=True)
-
-    def clear_period(self, table: str, year: int, month: int) -> None:
-        """Empty one (year, month) partition."""
-        types = {"VARCHAR(255)": "STRING"}
-        nulls = ", ".join(
-            f"CAST(NULL AS {types.get(ddl, ddl)}) AS {name}"
-            for name, ddl in TABLES[table][0]
-            if name not in ("year", "month")
-        )
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (year={int(year)}, month={int(month)}) "
-            f"SELECT {nulls} WHERE false"
-        )
+        path, written = self._write(table, df)
+        found = [tuple(row) for row in written.select(*TABLES[table][1]).distinct().collect()]
+        self._waiting.append((table, path, [*found, *(p for p in also if p not in found)]))
+        return written
+
+    def publish(self) -> None:
+        """Point the catalog's tables and partitions at the folders written since the last call."""
+        for table, path, parts in self._waiting:
+            names = TABLES[table][1]
+            if not names:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+                continue
+            present = {tuple(row) for row in self.spark.read.schema(_ddl(table)).parquet(path).select(*names).distinct().collect()}
+            listed = self._listed(table)
+            self._point(table, path, present, listed, parts if parts is not None else [*present, *(listed - present)])
+        self._waiting.clear()
+
+    def _listed(self, table: str) -> set[tuple]:
+        """Values of the partitions that the catalog lists."""
+        types = dict(TABLES[table][0])
+
+        def value(part: str):
+            name, _, text = part.partition("=")
+            return None if text == EMPTY_PARTITION else int(text) if types[name] == "INT" else text
+
+        return {tuple(map(value, r[0].split("/"))) for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+    def _point(self, table: str, path: str, present: set[tuple], listed: set[tuple], parts: list[tuple]) -> None:
+        names = TABLES[table][1]
+        quoted = lambda v: "null" if v is None else str(v) if isinstance(v, int) else f"'{v}'"
+        spec = lambda values: ", ".join(f"{n}={quoted(v)}" for n, v in zip(names, values, strict=True))
+        folder = lambda values: "/".join(f"{n}={EMPTY_PARTITION if v is None else v}" for n, v in zip(names, values, strict=True))
+        nothing = f"{path}/_empty"
+        if any(p not in present for p in parts):
+            self.spark.range(0).write.mode("ignore").parquet(nothing)
+        places = {p: f"{path}/{folder(p)}" if p in present else nothing for p in parts}
+        if new := [p for p in parts if p not in listed]:
+            added = " ".join(f"PARTITION ({spec(p)}) LOCATION '{places[p]}'" for p in new)
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+        # A partition is never dropped, so a load that overlaps this one can always set it.
+        for p in (p for p in parts if p in listed):
+            self.spark.sql(f"ALTER TABLE {table} PARTITION ({spec(p)}) SET LOCATION '{places[p]}'")
 
     def table(self, table: str) -> DataFrame:
+        """The rows this run gave the table, or else those it has now."""
+        return self._own[table] if table in self._own else self.current(table)
+
+    def current(self, table: str) -> DataFrame:
+        """The rows the catalog's table has now."""
+        self.spark.catalog.refreshTable(table)
         return self.spark.table(table)
 
     def empty(self, table: str) -> None:
-        """Remove every row of ``table`` (the table itself stays)."""
-        types = {"VARCHAR(255)": "string"}
-        nothing = self.spark.range(0).select(
-            *[F.lit(None).cast(types.get(ddl, ddl)).alias(name) for name, ddl in TABLES[table][0]]
-        )
-        self.replace(table, nothing)
+        """Remove every row of ``table`` at once (the table itself stays)."""
+        self.replace(table, self.spark.createDataFrame([], _ddl(table)))
+        self.publish()
+        del self._own[table]
+
+    def mart(self) -> DataFrame:
+        """The reporting view's rows over this run's star tables."""
+        return self.spark.sql(MART_ROWS, **{name: self.table(table) for name, table in MART_TABLES.items()})
 
     def counts(self, objects: list[str]) -> DataFrame:
-        """object_name and n_rows of each object, read when the frame is evaluated."""
+        """object_name and n_rows of each object, as this run has left it."""
         parts = [
-            self.spark.table(name).groupBy().agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(name).alias("object_name"), "n_rows"
-            )
+            (self.mart() if name == MART_VIEW else self.table(name))
+            .groupBy().agg(F.count(F.lit(1)).alias("n_rows"))
+            .select(F.lit(name).alias("object_name"), "n_rows")
             for name in objects
-        ]
+        ]
         return reduce(DataFrame.unionByName, parts)
 
     # ------------------------------------------------------------ staging view
@@ -330,6 +396,7 @@ def load_staging(spark: SparkSession, sheets: DeliveredSheets, warehouse: Wareho
         {t: over_length_rows(sheets.body(t), SHAPES[t]) for t in SHEET_TABLES}
     ).where(F.col("rule") == "over_length")
     wh.replace("staging.rejected_rows", rejected)
+    wh.publish()
     return wh.counts(STAGING_OBJECTS)
 
 
@@ -362,6 +429,7 @@ def load_ods(
     wh.replace("ods.pl_struct", pipeline.accounts)
     wh.replace("ods.prod", pipeline.product_validity())
     wh.replace("ods.ods_data", pipeline.ods_ledger)
+    wh.publish()
     return wh.counts(ODS_OBJECTS)
 
 
@@ -385,12 +453,13 @@ def load_star(spark: SparkSession, warehouse: Warehouse | None = None, formulas=
     wh.replace("dds.dim_prods", wh.table("ods.prod"))
     wh.replace("dds.dim_calendar", pipeline.calendar)
     wh.replace("dds.fact_tbl", pipeline.fact(formulas))
+    wh.publish()
     return wh.counts(STAR_OBJECTS)
 
 
 def publish_mart(spark: SparkSession) -> DataFrame:
     """Create or replace the reporting view over the star tables."""
-    spark.sql(MART_SQL)
+    spark.sql(f"CREATE OR REPLACE VIEW {MART_VIEW} AS {MART_ROWS.format(**MART_TABLES)}")
     return spark.table(MART_VIEW)
 
 
@@ -403,16 +472,15 @@ def build(
 ) -> DataFrame:
     """Sources -> staging -> ODS -> star -> reporting view, in one run."""
     wh = warehouse or Warehouse(spark)
-    with released_after():
-        require_lines(Pipeline(LoadableInputs.from_sheets(sheets)))
-        load_staging(spark, sheets, wh)
-        load_ods(spark, wh, validity_as_of)
-        load_star(spark, wh, formulas)
-        publish_mart(spark)
+    require_lines(Pipeline(LoadableInputs.from_sheets(sheets)))
+    load_staging(spark, sheets, wh)
+    load_ods(spark, wh, validity_as_of)
+    load_star(spark, wh, formulas)
+    publish_mart(spark)
     return wh.counts(STAGING_OBJECTS + ODS_OBJECTS + STAR_OBJECTS + [MART_VIEW])
 
 
-def period_filter(periods: list[tuple[int | None, int | None]]):
+def period_filter(periods: list[Period]):
     """Boolean column selecting the given (year, month) periods, nulls matching nulls.
 
     Written as plain comparisons so that it reaches the Parquet scan.
@@ -429,15 +497,15 @@ def rebuild_periods(
     spark: SparkSession,
     wh: Warehouse,
     inputs: LoadableInputs,
-    periods: list[tuple[int | None, int | None]],
+    periods: list[Period],
     formulas="as_written",
-) -> None:
+) -> DataFrame:
     """Recompute the ODS ledger and fact rows of ``periods`` and replace only those partitions.
 
     Every stage is period-local (allocation is per brand and month, subtotals
     per SKU and month), so the inputs are cut to the periods before any
     shuffle.  The fact is derived from the ledger just written, and a period
-    left without rows is emptied in both tables.
+    left without rows is emptied in both tables.  Returns the new fact rows.
     """
     wh.create()
     keep = period_filter(periods)
@@ -451,24 +519,12 @@ def rebuild_periods(
     )
     pipeline = Pipeline(scoped)
     require_lines(pipeline)
-    written = {
-        (r["year"], r["month"]) for r in scoped.raw.select("year", "month").distinct().collect()
-    }
-    wh.replace_partitions("ods.ods_data", pipeline.ods_ledger.where(keep))
-    star = Pipeline(
-        scoped,
-        ledger=wh.table("ods.ods_data").where(keep).select(
-            "gl_code_sap", "amount", "year", "month", "sku_code", "source"
-        ),
-    )
-    wh.replace_partitions("dds.fact_tbl", star.fact(formulas).where(keep))
-    for table in ("ods.ods_data", "dds.fact_tbl"):
-        present = {
-            (r["year"], r["month"])
-            for r in wh.table(table).where(keep).select("year", "month").distinct().collect()
-        }
-        for y, m in sorted(p for p in present - written if None not in p):
-            wh.clear_period(table, y, m)
+    columns = ["gl_code_sap", "amount", "year", "month", "sku_code", "source"]
+    ledger = wh.replace_partitions("ods.ods_data", pipeline.ods_ledger.where(keep), also=periods)
+    star = Pipeline(scoped, ledger=ledger.select(*columns))
+    fact = wh.replace_partitions("dds.fact_tbl", star.fact(formulas).where(keep), also=periods)
+    wh.publish()
+    return fact.select(*columns)
 
 
 def overwrite_periods(
@@ -480,11 +536,8 @@ def overwrite_periods(
 ) -> DataFrame:
     """Rebuild the given periods of the ledger and fact tables from the delivered sheets.
 
-    Returns the fact rows of those periods as stored after the run.
+    Returns the fact rows of those periods as this run stored them.
     """
     wh = warehouse or Warehouse(spark)
     scoped = DeliveredSheets(sheets.spark, sheets.folder, sheets.as_of, keep=period_filter(periods))
-    rebuild_periods(spark, wh, LoadableInputs.from_sheets(scoped), periods, formulas)
-    return wh.table("dds.fact_tbl").where(period_filter(periods)).select(
-        "gl_code_sap", "amount", "year", "month", "sku_code", "source"
-    )
+    return rebuild_periods(spark, wh, LoadableInputs.from_sheets(scoped), periods, formulas)

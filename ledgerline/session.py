@@ -22,13 +22,12 @@ def cluster_conf(total_cores: int, input_bytes: int) -> dict[str, str]:
     """Settings sized for a cluster run over ``input_bytes`` of delivered sheets.
 
     Scans split into ~256 MiB partitions; the initial shuffle width gives
-    every core a few partitions of the largest table (capped at 100,000 so
-    that map outputs stay manageable), and AQE then coalesces small ones to
+    every core a few partitions of the largest table, and AQE then coalesces small ones to
     ~256 MiB and splits partitions of a hot key (a file, SKU or brand-month
     holding a large share of the rows) in joins.
     """
     split = 256 * 1024 * 1024
-    partitions = min(max(total_cores * 3, input_bytes // split + 1), 100_000)
+    partitions = max(total_cores * 3, input_bytes // split + 1)
     return {
         **RECOMMENDED_CONF,
         "spark.sql.files.maxPartitionBytes": str(split),

@@ -48,7 +48,6 @@ def test_shuffle_fallback_gives_the_same_fact(spark, data_dir):
 
     folder = str(data_dir / "odd")
     expected = collections.Counter(map(tuple, pnl_fact_job(spark, folder).collect()))
-    spark.conf.set("ledgerline.broadcast.maxRows", "0")
     spark.conf.set("ledgerline.broadcast.maxEstimatedBytes", "-1")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
@@ -57,7 +56,7 @@ def test_shuffle_fallback_gives_the_same_fact(spark, data_dir):
         plan = _plan(df)
         got = collections.Counter(map(tuple, df.collect()))
     finally:
-        for key in ("ledgerline.broadcast.maxRows", "ledgerline.broadcast.maxEstimatedBytes",
+        for key in ("ledgerline.broadcast.maxEstimatedBytes",
                     "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
             spark.conf.unset(key)
     assert "SortMergeJoin" in plan
