@@ -207,6 +207,18 @@ def allocation_reconciliation(spend: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def allocation_by_account(spend: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Booked spend per brand, month and account, split into what reached SKUs and what was lost."""
+    rows = spend.join(_per_spend_row(pairs), ["source", "row_index"], "left")
+    lost = F.coalesce(F.col("_n_amounts"), F.lit(0)) == 0
+    total = lambda value, kind: F.coalesce(F.sum(value), F.lit(0)).cast(kind)
+    return rows.groupBy(*BRAND_MONTH, "gl_code_sap").agg(
+        total(F.col("amount"), TOTAL_MONEY).alias("booked"),
+        total(F.col("allocated_total"), "decimal(38,6)").alias("allocated"),
+        total(F.when(lost, F.col("amount")), TOTAL_MONEY).alias("lost"),
+    )
+
+
 def brand_spend_coverage(spend: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per brand and month: spend booked, A&P that reached SKUs, and how many SKUs."""
     keyed = spend.where(

@@ -103,16 +103,16 @@ def unmapped_ledger_accounts(ledger: DataFrame, accounts: DataFrame) -> DataFram
     )
 
 
-def top_skus_by_contribution(comparison: DataFrame, k: int = 10) -> DataFrame:
+def top_skus_by_contribution(subtotals: DataFrame, k: int = 10) -> DataFrame:
     """Per year, the k SKUs with the largest conventional ST Contribution.
 
     Ties go to the smaller SKU.  The rank filter lets Spark keep only each
     task's top k per year before the shuffle (window group limit).
     """
     per_sku = (
-        comparison.where((F.col("subtotal") == "ST Contribution") & F.col("year").isNotNull())
+        subtotals.where("st_contribution IS NOT NULL AND year IS NOT NULL")
         .groupBy("year", "sku_code")
-        .agg(F.sum("conventional").cast(FACT_AMOUNT).alias("st_contribution"))
+        .agg(F.sum("st_contribution").cast(FACT_AMOUNT).alias("st_contribution"))
     )
     order = Window.partitionBy("year").orderBy(F.col("st_contribution").desc(), F.col("sku_code").asc())
     ranked = per_sku.withColumn("rank", F.row_number().over(order))
@@ -121,6 +121,26 @@ def top_skus_by_contribution(comparison: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def sku_margin_trend(subtotals: DataFrame) -> DataFrame:
+    """Each SKU's monthly Gross Profit and its share of NSV, with the change since the month before.
+
+    A change is null where the SKU has no row in the month directly before, and for months
+    outside the calendar.  A SKU has a row a month at most, so its history fits one task.
+    """
+    number = F.when(valid_month("month"), F.col("year") * 12 + F.col("month"))
+    rows = subtotals.where("gross_profit IS NOT NULL").select(
+        "year", "month", "sku_code", "gross_profit", "nsv", number.alias("_month"),
+        F.when(F.col("nsv") != 0, F.try_divide("gross_profit", "nsv").cast(FACT_AMOUNT)).alias("margin"),
+    )
+    history = Window.partitionBy("sku_code").orderBy("_month")
+    follows = F.lag("_month").over(history) == F.col("_month") - 1
+    change = lambda name: F.when(follows, F.col(name) - F.lag(name).over(history)).cast(FACT_AMOUNT)
+    changed = rows.withColumns({"gross_profit_change": change("gross_profit"), "margin_change": change("margin")})
+    return changed.withColumn("margin_falls", F.col("margin_change") < 0).drop("_month").select(
+        "year", "month", "sku_code", "gross_profit", "nsv", "margin", "gross_profit_change", "margin_change", "margin_falls"
+    )
+
+
 def star_orphans(fact: DataFrame, products: DataFrame, accounts: DataFrame) -> DataFrame:
     """Fact rows whose product, account or month has no dimension row, by kind and value."""
     p = broadcast_if_small(products.select(F.col("sku_code").alias("_p_sku"), F.lit(True).alias("_has_p")))

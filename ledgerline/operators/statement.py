@@ -40,9 +40,8 @@ class Subtotal:
                 raise ValueError(f"subtotal {self.name!r}: sign must be '+' or '-', got {sign!r}")
 
 
-# The subtotals as the warehouse has always booked them: 3NSV, Gross Profit
-# and ST Contribution take their operands in an order that flips or shifts
-# their sign against conventional accounting (kept so existing reports match).
+# The default subtotals as specified.  3NSV, Gross Profit and ST Contribution have
+# unusual signs: their operands are in an order that conventional accounting reverses.
 AS_WRITTEN = (
     Subtotal("NSV", (("+", "gross_sales"), ("-", "duties"), ("-", "discounts")), code="1"),
     Subtotal("3NSV", (("+", "selling_cost"), ("-", "NSV")), line="3NSV"),
@@ -249,6 +248,12 @@ def formula_comparison(aligned: DataFrame, left="as_written", right="conventiona
     )
 
 
+def subtotal_values(aligned: DataFrame, formulas="conventional") -> DataFrame:
+    """The four standard subtotals of each SKU and month under one formula set, null where absent."""
+    exprs = subtotal_exprs(formulas)
+    return aligned.select(*GRAIN, *(exprs[name].cast(FACT_AMOUNT).alias(column) for name, column in SUBTOTAL_COLUMNS))
+
+
 def subtotal_coverage(wide: DataFrame) -> DataFrame:
     """Per period: grains, grains with gross sales, and grains reaching each subtotal."""
     return wide.groupBy("year", "month").agg(

@@ -192,6 +192,12 @@ def allocation_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame
     return allocation.allocation_reconciliation(p.spend, p.pairs)
 
 
+def allocation_by_account_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked, allocated and lost A&P per brand, month and account."""
+    p = _pipeline(spark, folder)
+    return allocation.allocation_by_account(p.spend, p.pairs)
+
+
 def brand_spend_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     p = _pipeline(spark, folder)
     return allocation.brand_spend_coverage(p.spend, p.pairs)
@@ -269,7 +275,12 @@ def custom_subtotals_job(spark: SparkSession, folder: str, formulas=statement.CO
 
 def top_skus_by_contribution_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, the ten SKUs with the largest conventional ST Contribution."""
-    return reports.top_skus_by_contribution(_pipeline(spark, folder).comparison)
+    return reports.top_skus_by_contribution(statement.subtotal_values(_pipeline(spark, folder).aligned))
+
+
+def sku_margin_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly conventional Gross Profit and margin per SKU, against the month before."""
+    return reports.sku_margin_trend(statement.subtotal_values(_pipeline(spark, folder).aligned))
 
 
 def ledger_source_totals_job(spark: SparkSession, folder: str) -> DataFrame:
