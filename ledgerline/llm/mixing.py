@@ -56,19 +56,20 @@ def mix(
     ``weights`` gets the sources by code point, null last as a source of its own.
     Returns (row, size, source_size, target, source_no, position, slot, first_word,
     words): the part of a document that a slot takes, or one row with a null slot
-    and no words for each part that no slot takes.  (source_no, position)
-    identifies an input row, also among repeated ones.  No block is used more than
+    and no words for each part that no slot takes.  ``row`` holds the document's columns
+    without its text, which would otherwise be repeated for each part.  (source_no,
+    position) identifies an input row, also among repeated ones.  No block is used more than
     ``repeats`` times.  Documents without words never count towards the target.
 
     With ``whole``, documents are not cut: each goes to the slots that take its
-    first word, with all its words.
+    first word, with all its words, and ``row`` has the text.
 
     Blocks hold a ``slots``-th of all words each, at most ``longest_block``.  The
     driver holds one row per source.
     """
     spark = docs.sparkSession
     rows = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*(["*"] if whole else [docs[f"`{c}`"] for c in docs.columns if c != "text"])).alias("row"),
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         hash_fraction("doc_id", "text", seed=8).alias("shuffled"),
