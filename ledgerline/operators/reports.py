@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import text_key, valid_month
 from ledgerline.operators.joins import bounded_broadcast, broadcast_if_small
-from ledgerline.schemas import FACT_AMOUNT, LINE_COLUMN_NAMES
+from ledgerline.schemas import FACT_AMOUNT, LINE_COLUMN_NAMES, LINE_COLUMNS
 
 # Statement columns of the per-SKU statement, summed in the brand statement.
 SUBTOTAL_NAMES = ["nsv", "three_nsv", "gross_profit", "st_contribution"]
@@ -127,7 +127,7 @@ def sku_margin_trend(subtotals: DataFrame) -> DataFrame:
     A change is null where the SKU has no row in the month directly before, and for months
     outside the calendar.  A SKU has a row a month at most, so its history fits one task.
     """
-    number = F.when(valid_month("month"), F.col("year") * 12 + F.col("month"))
+    number = F.when(valid_month("month"), F.col("year").cast("long") * 12 + F.col("month"))
     rows = subtotals.where("gross_profit IS NOT NULL").select(
         "year", "month", "sku_code", "gross_profit", "nsv", number.alias("_month"),
         F.when(F.col("nsv") != 0, F.try_divide("gross_profit", "nsv").cast(FACT_AMOUNT)).alias("margin"),
@@ -141,6 +141,70 @@ def sku_margin_trend(subtotals: DataFrame) -> DataFrame:
     )
 
 
+def contribution_bridge(aligned: DataFrame, st_contribution: Column, products: DataFrame) -> DataFrame:
+    """What changed each brand's ST Contribution against the year before: (short_brand, year, driver, effect).
+
+    SKUs with rows in one of the two years only count whole, as new or dropped;
+    for the others each P&L line has its own effect.  ``st_contribution`` is the
+    conventional subtotal over the line columns.  A brand's effects sum to its
+    change.  Years without a year before them have no rows.
+    """
+    measures = [*LINE_COLUMN_NAMES, "_total"]
+    # Each month counts for its own year and, negated, for the next one.
+    years = F.array(
+        F.struct(F.col("year").cast("long").alias("year"), F.lit(1).alias("sign")),
+        F.struct((F.col("year").cast("long") + 1).alias("year"), F.lit(-1).alias("sign")),
+    )
+    changes = (
+        aligned.withColumn("_total", st_contribution).where("_total IS NOT NULL")
+        .select("sku_code", *measures, F.explode(years).alias("_y"))
+        .groupBy("sku_code", F.col("_y.year").alias("year"))
+        .agg(
+            F.max("_y.sign").alias("_now"), F.min("_y.sign").alias("_before"),
+            *(F.sum(F.when(F.col("_y.sign") > 0, F.col(m)).otherwise(-F.col(m))).cast(FACT_AMOUNT).alias(m) for m in measures),
+        )
+    )
+    compared = changes.groupBy("year").agg(F.max("_now").alias("_n"), F.min("_before").alias("_b")).where("_n > _b")
+    p = broadcast_if_small(products.select(F.col("sku_code").alias("_p_sku"), "short_brand"))
+    per_brand = (
+        changes.join(compared, "year", "left_semi")
+        .join(p, F.col("sku_code").cast("long") == F.col("_p_sku"), "left")
+        .groupBy("short_brand", "year", "_now", "_before")
+        .agg(*(F.sum(m).cast(FACT_AMOUNT).alias(m) for m in measures))
+    )
+    effect = lambda driver, value: F.struct(F.lit(driver).alias("driver"), value.cast(FACT_AMOUNT).alias("effect"))
+    lines = [effect(name, F.col(c) if c == "gross_sales" else -F.col(c)) for name, c in LINE_COLUMNS]
+    drivers = (
+        F.when(F.col("_now") > F.col("_before"), F.array(*lines))
+        .when(F.col("_now") > 0, F.array(effect("New SKUs", F.col("_total"))))
+        .otherwise(F.array(effect("Dropped SKUs", F.col("_total"))))
+    )
+    return per_brand.select("short_brand", F.col("year").cast("int").alias("year"), F.explode(drivers).alias("_d")).select(
+        "short_brand", "year", "_d.driver", "_d.effect"
+    )
+
+
+def pnl_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Amounts that changed in periods already reported, per brand, month and P&L line.
+
+    Compares two states of the reporting view.  Periods without rows ``before``
+    are new, not restated, and left out.  Amounts are rounded to cents once summed.
+    """
+    period, line = ["year", "month"], ["short_brand", "year", "month", "pl_structure_level_1"]
+    cents = lambda seen: F.round(F.sum(F.when(seen, F.col("amount"))), 2).cast("decimal(38,2)")
+    rows = before.select(*line, "amount", F.lit(True).alias("_old")).unionByName(
+        after.select(*line, "amount", F.lit(False).alias("_old"))
+    )
+    groups = rows.groupBy(*line).agg(
+        cents(F.col("_old")).alias("amount_before"), cents(~F.col("_old")).alias("amount_after"), F.max("_old").alias("_old")
+    )
+    reported = groups.withColumn("_reported", F.max("_old").over(Window.partitionBy(*period))).where("_reported")
+    change = F.coalesce("amount_after", F.lit(0)) - F.coalesce("amount_before", F.lit(0))
+    return reported.where("NOT amount_before <=> amount_after").select(
+        *line, "amount_before", "amount_after", change.cast("decimal(38,2)").alias("change")
+    )
+
+
 def star_orphans(fact: DataFrame, products: DataFrame, accounts: DataFrame) -> DataFrame:
     """Fact rows whose product, account or month has no dimension row, by kind and value."""
     p = broadcast_if_small(products.select(F.col("sku_code").alias("_p_sku"), F.lit(True).alias("_has_p")))

@@ -283,6 +283,18 @@ def sku_margin_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sku_margin_trend(statement.subtotal_values(_pipeline(spark, folder).aligned))
 
 
+def contribution_bridge_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed each brand's conventional ST Contribution against the year before."""
+    p = _pipeline(spark, folder)
+    contribution = statement.subtotal_exprs("conventional")["ST Contribution"]
+    return reports.contribution_bridge(p.aligned, contribution, p.products)
+
+
+def pnl_restatement_job(spark: SparkSession, folder: str, as_of: str = HISTORY_AS_OF) -> DataFrame:
+    """What files loaded after ``as_of`` (UTC) changed in the months reported by then."""
+    return reports.pnl_restatement(_pipeline(spark, folder, loaded_as_of=as_of).mart(), _pipeline(spark, folder).mart())
+
+
 def ledger_source_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.ledger_source_totals(_pipeline(spark, folder).ods_ledger)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal as D
 
-from ledgerline.operators import allocation, reports
+from ledgerline.operators import allocation, reports, statement
 
 
 def test_allocation_by_account(spark):
@@ -36,3 +36,40 @@ def test_sku_margin_trend(spark):
         (2024, 4): (D("0.5"), D(0), None, None),
         (2024, 13): (D("0.5"), None, None, None),
     }
+
+
+def test_contribution_bridge(spark):
+    lines = ["gross_sales", "duties", "discounts", "selling_cost", "cogs", "logistics", "a_and_p"]
+    row = lambda year, month, sku, sales, duties: (year, month, sku, D(sales), D(duties), *[D(1)] * 5)
+    aligned = spark.createDataFrame(
+        [row(2022, 1, 1, 100, 10), row(2022, 2, 1, 20, 5), row(2023, 1, 1, 150, 40), row(2022, 1, 2, 30, 0), row(2023, 5, 3, 65, 0),
+         (2023, 1, 4, D(9), None, *[D(1)] * 5), row(2025, 1, 1, 7, 0)],
+        "year int, month int, sku_code int, " + ", ".join(f"{c} decimal(38,6)" for c in lines),
+    )
+    products = spark.createDataFrame([(1, "Alpha"), (2, "Alpha")], "sku_code long, short_brand string")
+    total = statement.subtotal_exprs("conventional")["ST Contribution"]
+    rows = reports.contribution_bridge(aligned, total, products).collect()
+    assert {(r.short_brand, r.year, r.driver): r.effect for r in rows} == {
+        ("Alpha", 2023, "Gross sales"): 30, ("Alpha", 2023, "Duties"): -25, ("Alpha", 2023, "Dropped SKUs"): -25,
+        **{("Alpha", 2023, line): 1 for line in ("Discounts", "Selling Cost", "COGS", "Logistics", "A&P")},
+        (None, 2023, "New SKUs"): 60,
+    }
+    assert len(rows) == 9
+
+
+def test_pnl_restatement(spark):
+    schema = "short_brand string, year int, month int, pl_structure_level_1 string, amount decimal(38,6)"
+    kept = [("Alpha", 2024, 1, "COGS", D(5)), ("Alpha", None, 1, "COGS", None)]
+    before = spark.createDataFrame([*kept, ("Alpha", 2024, 1, "NSV", D("1.005")), (None, 2024, 1, None, D(3))], schema)
+    after = spark.createDataFrame(
+        [*kept, ("Alpha", 2024, 1, "NSV", D("1.004")), ("Alpha", 2024, 1, "Duties", D(0)), ("Alpha", None, 1, "COGS", D(2)),
+         ("Alpha", 2024, 2, "COGS", D(8))],
+        schema,
+    )
+    assert {tuple(r) for r in reports.pnl_restatement(before, after).collect()} == {
+        ("Alpha", 2024, 1, "NSV", D("1.01"), D("1.00"), D("-0.01")),
+        ("Alpha", 2024, 1, "Duties", None, D("0.00"), D("0.00")),
+        (None, 2024, 1, None, D("3.00"), None, D("-3.00")),
+        ("Alpha", None, 1, "COGS", None, D("2.00"), D("2.00")),
+    }
+    assert reports.pnl_restatement(before, before).count() == 0
