@@ -93,6 +93,35 @@ def product_validity(products_clean: DataFrame, as_of: str | None = None) -> Dat
     )
 
 
+def next_product_history(history: DataFrame, products_clean: DataFrame, delivered: str) -> DataFrame:
+    """The product history after a full delivery of the product dimension.
+
+    Open rows whose product is missing or differs end at ``delivered``, where
+    new and changed products start.  A row that would start and end at the same
+    time, because a delivery was corrected on its own date, is left out.
+    """
+    at, end = F.lit(delivered).cast(T.TimestampNTZType()), F.lit(OPEN_END).cast(T.TimestampNTZType())
+    content = ["short_brand", "portfolio_type"]
+    version = lambda side, start, stop: F.struct(
+        F.col(f"{side}.sku_code").alias("sku_code"), *(F.col(f"{side}.{c}").alias(c) for c in content),
+        start.alias("st_date_portfolio"), stop.alias("end_date_portfolio"),
+    )
+    is_open = F.col("end_date_portfolio") == end
+    started = F.col("h.st_date_portfolio")
+    both = history.where(is_open).alias("h").join(products_clean.alias("p"), F.col("h.sku_code") == F.col("p.sku_code"), "full")
+    known, delivers = F.col("h.sku_code").isNotNull(), F.col("p.sku_code").isNotNull()
+    same = known & delivers
+    for c in content:
+        same = same & F.col(f"h.{c}").eqNullSafe(F.col(f"p.{c}"))
+    versions = F.array(
+        F.when(same, version("h", started, end)),
+        F.when(~same & known & (started < at), version("h", started, at)),
+        F.when(~same & delivers, version("p", at, end)),
+    )
+    current = both.select(F.explode(F.filter(versions, lambda v: v.isNotNull())).alias("_v")).select("_v.*")
+    return history.where(~is_open).unionByName(current)
+
+
 def calendar_dim(spark: SparkSession) -> DataFrame:
     """Months 1 to 12 with their half-year and quarter."""
     months = spark.range(1, 13).select(F.col("id").cast("int").alias("month"))

@@ -16,14 +16,14 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import quality
+from ledgerline.operators import dimensions, quality
 from ledgerline.plans.pipeline import LoadableInputs, Pipeline
-from ledgerline.schemas import SHAPES, SHEET_TABLES
+from ledgerline.schemas import LEDGER_TABLES, SALES_PLACEHOLDER, SHAPES, SHEET_TABLES
 from ledgerline.session import warehouse_root
-from ledgerline.sources.sheets import DeliveredSheets, over_length_rows, raw_ledger
+from ledgerline.sources.sheets import DeliveredSheets, loadable_rows, over_length_rows, raw_ledger
 
 BATCH_LOAD_ID = "full"
 
@@ -147,6 +147,16 @@ TABLES: dict[str, tuple[list[tuple[str, str]], list[str]]] = {
         ],
         ["year", "month"],
     ),
+    "ods.prod_history": (
+        [
+            ("sku_code", "BIGINT"),
+            ("short_brand", TEXT),
+            ("portfolio_type", TEXT),
+            ("st_date_portfolio", "TIMESTAMP_NTZ"),
+            ("end_date_portfolio", "TIMESTAMP_NTZ"),
+        ],
+        [],
+    ),
     "ods.rejected_keys": (
         [("table_name", "STRING"), ("key_value", "STRING"), ("kind", "STRING"), ("n_rows", "BIGINT")],
         [],
@@ -228,6 +238,15 @@ def _ddl(table: str) -> str:
     return ", ".join(f"{name} {ddl.replace(TEXT, 'STRING')}" for name, ddl in TABLES[table][0])
 
 
+def partition_filter(names: list[str], values: list[tuple]) -> Column:
+    """Boolean column selecting the given partitions, nulls matching nulls.
+
+    Written as plain comparisons so that it reaches the Parquet scan.
+    """
+    matches = lambda row: reduce(Column.__and__, [F.col(n).eqNullSafe(F.lit(v)) for n, v in zip(names, row, strict=True)])
+    return reduce(Column.__or__, map(matches, values), F.lit(False))
+
+
 class Warehouse:
     """One run's view of the layers: what it has written itself, and else the catalog's tables."""
 
@@ -279,8 +298,12 @@ class Warehouse:
         Returns the rows as written; others see them after ``publish``.
         """
         path, written = self._write(table, df)
-        found = [tuple(row) for row in written.select(*TABLES[table][1]).distinct().collect()]
-        self._waiting.append((table, path, [*found, *(p for p in also if p not in found)]))
+        names = TABLES[table][1]
+        found = [tuple(row) for row in written.select(*names).distinct().collect()]
+        replaced = [*found, *(p for p in also if p not in found)]
+        self._waiting.append((table, path, replaced))
+        if table in self._own:
+            self._own[table] = self._own[table].where(~partition_filter(names, replaced)).unionByName(written)
         return written
 
     def publish(self) -> None:
@@ -321,6 +344,11 @@ class Warehouse:
         for p in (p for p in parts if p in listed):
             self.spark.sql(f"ALTER TABLE {table} PARTITION ({spec(p)}) SET LOCATION '{places[p]}'")
 
+    def hold(self, *tables: str) -> None:
+        """Let ``table`` show the partitions that this run replaces from now on, also before ``publish``."""
+        for table in tables:
+            self._own[table] = self.table(table)
+
     def table(self, table: str) -> DataFrame:
         """The rows this run gave the table, or else those it has now."""
         return self._own[table] if table in self._own else self.current(table)
@@ -480,17 +508,9 @@ def build(
     return wh.counts(STAGING_OBJECTS + ODS_OBJECTS + STAR_OBJECTS + [MART_VIEW])
 
 
-def period_filter(periods: list[Period]):
-    """Boolean column selecting the given (year, month) periods, nulls matching nulls.
-
-    Written as plain comparisons so that it reaches the Parquet scan.
-    """
-    if not periods:
-        return F.lit(False)
-    return reduce(
-        lambda a, b: a | b,
-        [F.col("year").eqNullSafe(y) & F.col("month").eqNullSafe(m) for y, m in periods],
-    )
+def period_filter(periods: list[Period]) -> Column:
+    """Boolean column selecting the given (year, month) periods, nulls matching nulls."""
+    return partition_filter(["year", "month"], periods)
 
 
 def rebuild_periods(
@@ -541,3 +561,73 @@ def overwrite_periods(
     wh = warehouse or Warehouse(spark)
     scoped = DeliveredSheets(sheets.spark, sheets.folder, sheets.as_of, keep=period_filter(periods))
     return rebuild_periods(spark, wh, LoadableInputs.from_sheets(scoped), periods, formulas)
+
+
+def record_products(spark: SparkSession, products: DataFrame, delivered: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Continue the stored product history with a full delivery of the product dimension.
+
+    ``delivered`` is the delivery's date; deliveries come in order, and
+    repeating the last one changes nothing.  Returns the whole history.
+    """
+    wh = warehouse or Warehouse(spark)
+    wh.create()
+    history = wh.table("ods.prod_history")
+    late = history.where(F.col("st_date_portfolio") > F.lit(delivered).cast("timestamp_ntz"))
+    if not late.isEmpty():
+        raise ValueError(f"the product history already holds deliveries after {delivered}")
+    wh.replace("ods.prod_history", dimensions.next_product_history(history, products, delivered))
+    wh.publish()
+    return wh.table("ods.prod_history")
+
+
+def replace_workbooks(
+    spark: SparkSession,
+    workbooks: DataFrame,
+    versions: dict[str, DataFrame],
+    warehouse: Warehouse | None = None,
+    formulas="as_written",
+) -> DataFrame:
+    """Take in workbooks delivered again: each new version replaces the old one whole.
+
+    ``workbooks`` (table_name, file_name) lists them, once each; ``versions``
+    maps sales_rows, cost_rows or brand_spend_rows to the new body rows, footers
+    cut.  A listed workbook without new rows ends up empty.  Staged loads that
+    held an old version are written anew without it, and every period that
+    either version touches is rebuilt.  Returns the rows of the fact table.
+    """
+    wh = warehouse or Warehouse(spark)
+    wh.create()
+    wh.hold("staging.stg_data", "staging.stg_ap_brand", "staging.loaded_files", "dds.fact_tbl")
+    nothing = {t: spark.createDataFrame([], SHAPES[t].schema) for t in LEDGER_TABLES}
+    new = {t: loadable_rows(rows, SHAPES[t]) for t, rows in (nothing | versions).items()}
+    staged = {
+        "staging.stg_data": raw_ledger(new["cost_rows"], new["sales_rows"]).withColumn("load_id", F.lit(BATCH_LOAD_ID)),
+        "staging.stg_ap_brand": _staged_spend(new["brand_spend_rows"], BATCH_LOAD_ID),
+    }
+    # Sales and costs share a staging table, where only sales are booked to the placeholder.
+    is_sale = F.col("gl_code_sap").eqNullSafe(SALES_PLACEHOLDER)
+    origin = {
+        "staging.stg_data": F.when(is_sale, "sales_rows").otherwise("cost_rows"),
+        "staging.stg_ap_brand": F.lit("brand_spend_rows"),
+    }
+    listed = workbooks.select(F.col("table_name").alias("_table"), F.col("file_name").alias("_file"))
+    periods: set[Period] = set()
+    for table, rows in staged.items():
+        held = wh.table(table)
+        replaced = (origin[table] == F.col("_table")) & (F.col("source") == F.col("_file"))
+        old = held.join(listed, replaced, "left_semi")
+        touched = old.select("load_id", "year", "month").unionByName(rows.select("load_id", "year", "month")).distinct().collect()
+        if not touched:
+            continue
+        loads = sorted({(r["load_id"],) for r in touched} | {(BATCH_LOAD_ID,)})
+        periods |= {(r["year"], r["month"]) for r in touched}
+        kept = held.where(partition_filter(["load_id"], loads)).join(listed, replaced, "left_anti")
+        wh.replace_partitions(table, kept.unionByName(rows.select(*kept.columns)), also=loads)
+    # Logged as loaded in full, so a stream that meets an old version again leaves it out.
+    logged = wh.table("staging.loaded_files").where(F.col("load_id") == BATCH_LOAD_ID)
+    again = workbooks.select("table_name", "file_name", F.lit(BATCH_LOAD_ID).alias("load_id"))
+    wh.replace_partitions("staging.loaded_files", logged.unionByName(again).distinct())
+    if periods:
+        rebuild_periods(spark, wh, wh.staging_inputs(), sorted(periods, key=repr), formulas)
+    wh.publish()
+    return wh.table("dds.fact_tbl").select("gl_code_sap", "amount", "year", "month", "sku_code", "source")
