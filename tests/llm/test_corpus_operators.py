@@ -195,6 +195,21 @@ def test_recurrent_model(docs, nothing):
     assert all(r.score == 0 for r in recurrent.score_documents(docs.select("doc_id", "text"), nothing).collect())
 
 
+def test_recurrent_model_learns_order_from_all_texts(spark):
+    """Words of equal frequency follow each other in pairs; the second kind of pair comes late in the table."""
+    pairs = [("ask", "bid"), ("cut", "dig"), ("eat", "fly"), ("get", "hop")]
+    text = lambda k, own: " ".join(" ".join(own[n]) for n in np.random.default_rng(k).integers(0, 2, 150))
+    texts = [(k, text(k, pairs[:2] if k < 150 else pairs[2:])) for k in range(300)]
+    training = spark.createDataFrame(texts, "doc_id long, text string")
+    asked = [(k, " ".join(f"{a} {b}" for a, b in own * 30)) for k, own in enumerate((pairs[:2], pairs[2:]))]
+    asked += [(k + 2, " ".join(f"{a} {b}" for (a, _), (_, b) in zip(own * 30, own[::-1] * 30, strict=True))) for k, own in enumerate((pairs[:2], pairs[2:]))]
+    got = {r.doc_id: r for r in recurrent.score_documents(spark.createDataFrame(asked, "doc_id long, text string"), training).collect()}
+    assert all(got[k].score > got[k + 2].score + 10 for k in (0, 1)), "the right order is likelier, in early and late texts"
+    lines = [np.arange(n, dtype=np.int32) for n in (1, 3, 200_000, 77)]
+    grids = list(recurrent._streams(lines))
+    assert np.array_equal(np.concatenate([w.T.ravel() for _, w in grids]), np.concatenate(lines)[1:]), "no token is left out"
+
+
 def test_top_inner_products(spark):
     rng = np.random.default_rng(2)
     vectors = {k: rng.integers(-9, 9, 6).tolist() for k in range(120)} | {k: [3] * 6 for k in range(120, 200)}
