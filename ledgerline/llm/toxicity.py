@@ -6,6 +6,10 @@ for, and the Viterbi path under a character trigram model of the corpus replaces
 it.  The restored text is scored by the words, or word beginnings, that labelled
 toxic texts use far more often than clean ones.
 
+Some spans may be disguised or not: ``dum8`` or ``room8``, ``stuupid`` or ``root``,
+``i d ! o t`` or a row of signs.  They stay as they are, and what they may stand for
+is looked at besides.
+
 Null and empty texts hold no evidence and get the score of the base rate.
 """
 
@@ -42,6 +46,11 @@ SUSPICIOUS = re.compile(
     # a letter three times or more
     r"|\b(?=\w*?([^\W\d_])\1\1)\w+"
 )
+# Spans that may be disguised: spaced words with any sign, and signs after the last letter.
+AMBIGUOUS = re.compile(
+    rf"(?<![\w{_SIGNS}])[\w{_SIGNS}](?:[ .*_-][\w{_SIGNS}]){{2,}}(?![\w{_SIGNS}])|{_LETTER}+[{_SIGNS}]+(?![\w{_SIGNS}])"
+)
+DOUBLED = re.compile(r"(.)\1+")
 WORD = re.compile(rf"{_LETTER}+")
 STEMS = (4, 5)
 
@@ -97,7 +106,7 @@ def decode(span: str, model: np.ndarray) -> str:
     cls = lambda ch: ord(ch) - 96 if "a" <= ch <= "z" else 27
     # A state is the last two classes; its value is the best log-probability and the letters so far.
     states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    spaced = re.fullmatch(r"\w?(?:[ .*_-]?[\w@$][ .*_-])+[\w@$]", span) is not None
+    spaced = re.fullmatch(rf"[\w{_SIGNS}](?:[ .*_-][\w{_SIGNS}])+", span) is not None
     before = ""
     for ch in span:
         if spaced and ch in " .*_-":
@@ -120,7 +129,7 @@ class Restorer:
     """Restores texts and remembers spans it has decoded, up to a fixed number."""
 
     def __init__(self, model: np.ndarray) -> None:
-        self.model, self.known = model, {}
+        self.model, self.known, self.ambiguous = model, {}, {}
 
     def _replace(self, match: re.Match) -> str:
         span = match.group()
@@ -135,6 +144,24 @@ class Restorer:
         return SUSPICIOUS.sub(self._replace, lowered) if may_be_disguised(lowered) else lowered
 
 
+    def readings(self, text: str | None) -> set[str]:
+        """Words that the text's ambiguous spans may stand for; marks at their ends may also be punctuation."""
+        found = set()
+        for span in set(AMBIGUOUS.findall((text or "").lower())):
+            if (words := self.ambiguous.get(span)) is None:
+                forms = {span, span.rstrip("!|+ .*_-"), span.strip("!|+ .*_-")}
+                words = {decode(f, self.model) for f in forms if WORD.search(f) and not WORD.fullmatch(f)}
+                if len(self.ambiguous) < 100_000:
+                    self.ambiguous[span] = words
+            found |= words
+        return found
+
+
+def _single(word: str) -> str:
+    """The word with every repeated letter written once."""
+    return DOUBLED.sub(r"\1", word)
+
+
 def _features(words: set[str]) -> set[str]:
     """The words themselves, and marked beginnings that inflected or compound forms share."""
     return words | {f"{w[:n]}~" for n in STEMS for w in words if len(w) >= n}
@@ -145,9 +172,11 @@ class ToxicityModel:
     characters: np.ndarray
     evidence: dict[str, float]
     base: float
+    #: Words with a doubled letter that clean texts use.
+    ordinary: set[str]
 
     def restored(self, text: Column) -> Column:
-        """The text in lower case with disguised words restored."""
+        """The text in lower case with disguised words restored; ambiguous spans stay."""
         restore = Restorer(self.characters)
 
         @F.arrow_udf("string")
@@ -158,11 +187,14 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """Probability that the text is toxic, from its whole restored wording."""
-        restore, evidence, base = Restorer(self.characters), self.evidence, self.base
+        restore, evidence, base, ordinary = Restorer(self.characters), self.evidence, self.base, self.ordinary
+        whole = {_single(k): k for k in evidence if not k.endswith("~")}
         beginnings = {n: {k[:-1] for k in evidence if k.endswith("~") and len(k) == n + 1} for n in STEMS}
 
         def logit(raw: str | None) -> float:
-            words = set(WORD.findall(restore(raw)))
+            words = set(WORD.findall(restore(raw))) | restore.readings(raw)
+            doubled = {w for w in words if DOUBLED.search(w)} - evidence.keys() - ordinary
+            words |= {whole.get(w, w) for w in map(_single, doubled)}
             hits = words & evidence.keys()
             for n, known in beginnings.items():
                 hits |= {w for w in words if w[:n] in known} if known else set()
@@ -215,17 +247,24 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, least_ev
         .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
     # The empty feature counts documents; only words of at least three toxic documents can matter.
-    rows = counts.where("feature = '' OR (toxic >= 3 AND toxic > clean / 4)").collect()
+    # Words with doubled letters in clean texts are not disguised; there are no more than the labelled texts hold.
+    doubled = F.col("feature").rlike(r"(.)\1") & ~F.col("feature").endswith("~") & (F.col("clean") >= 2)
+    rows = counts.where(F.expr("feature = '' OR (toxic >= 3 AND toxic > clean / 4)") | doubled).collect()
     clean, toxic = next(((r["clean"], r["toxic"]) for r in rows if r["feature"] == ""), (0, 0))
     evidence = {}
     for r in rows:
+        if r["toxic"] < 3:
+            continue
         t, c = r["toxic"] + 0.5, r["clean"] + 0.5
         low = math.log(t / (toxic + 1)) - math.log(c / (clean + 1)) - 2 * math.sqrt(1 / t + 1 / c)
         # Beginnings that harmless words share too would only blur the words themselves.
         shared = r["feature"].endswith("~") and r["toxic"] < 20 * r["clean"]
         if r["feature"] and low >= least_evidence and not shared:
             evidence[r["feature"]] = low
-    return ToxicityModel(characters, evidence, math.log((toxic + 0.5) / (clean + 0.5)))
+    known = {_single(k.rstrip("~")) for k in evidence}
+    likely = lambda w: any(_single(w)[:n] in known for n in (None, *STEMS))
+    ordinary = {r["feature"] for r in rows if r["clean"] >= 2 and DOUBLED.search(r["feature"]) and likely(r["feature"])} - evidence.keys()
+    return ToxicityModel(characters, evidence, math.log((toxic + 0.5) / (clean + 0.5)), ordinary)
 
 
 def _learnable(labels: DataFrame) -> DataFrame:

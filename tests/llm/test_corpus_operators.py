@@ -146,10 +146,27 @@ def test_disguised_insults(spark, docs, nothing):
     frame = spark.createDataFrame(list(enumerate(texts)), "k int, text string")
     scores = {r.k: r.score for r in frame.select("k", model.score(frame["text"]).alias("score")).collect()}
     assert min(scores[k] for k in range(4)) > 0.7 > max(scores[k] for k in (4, 5, 6))
+    # Made-up disguises: a sign for the last letter, one letter doubled, and any sign in a spaced word.
+    forms = ["blockkhead", "b | o c k h e a d", "b | o c k h e a d !", "b l o c k h 3 a d"]
+    harmless = ["green room8", "seven!!", "a | b | c", "wallks", "1 + 1 + 1"]
+    frame = spark.createDataFrame(list(enumerate(forms + harmless)), "k int, text string")
+    scores = {r.k: r.score for r in frame.select("k", model.score(frame["text"]).alias("score")).collect()}
+    assert [scores[k] > 0.7 for k in range(len(scores))] == [True] * len(forms) + [False] * len(harmless)
     assert toxicity.without_toxic(docs, labels).columns == docs.columns
     assert toxicity.without_toxic(nothing, labels.limit(0)).count() == 0
 
 
+def test_insult_that_ends_with_a_sign(spark):
+    """Made-up insults; a short one has no beginning that gives it away."""
+    said = [(k, prose(k) + (" you dolt" if k % 2 else ""), "en", "s", None) for k in range(80)]
+    labels = spark.createDataFrame([(r[0], r[0] % 2) for r in said], "doc_id long, toxic int")
+    model = toxicity.fit(spark.createDataFrame(said, DOCS), labels, least_evidence=1.0)
+    # "you" marks the toxic texts, too, so it is left out here.
+    frame = spark.createDataFrame([(0, "quiet dol7"), (1, "DOL+!"), (2, "quiet river7"), (3, "dol")], "k int, text string")
+    scores = {r.k: r.score for r in frame.select("k", model.score(frame["text"]).alias("score")).collect()}
+    assert min(scores[0], scores[1]) > 0.7 > max(scores[2], scores[3])
+
+
 def test_languages(spark, nothing):
     french = "le la maison rivière pierre verte marche sous sept lampes pendant que pluie tombe".split()
     text = lambda words, k: " ".join(np.random.default_rng(k).choice(words, 12))
