@@ -181,6 +181,19 @@ def close_links(values: DataFrame, distance: int, node_rows: int = 32_768) -> Da
     )
 
 
+def _components(docs: DataFrame, words: int, distance: int) -> DataFrame:
+    """Each row's doc_id, text hash ``copy`` and fingerprint, with its component's ``root`` and smallest doc_id."""
+    prints = stored(
+        docs.select("doc_id", F.xxhash64("text").alias("copy"), fingerprints(F.col("text"), words).alias("fingerprint")), "fingerprints"
+    )
+    roots = component_roots(close_links(prints.select(F.col("fingerprint").alias("value")).distinct(), distance))
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).join(
+        roots, F.col("fingerprint") == F.col("node"), "left"
+    ).select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    least = classes.groupBy("root").agg(F.min("least").alias("component_id"))
+    return prints.join(classes.join(least, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
     """Each row's ``fingerprint`` (long) and ``component_id``, the smallest doc_id it is linked with.
 
@@ -189,15 +202,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
     texts have fingerprint 0 and are linked like others.  Every input row gives a
     row; a component without any doc_id has a null component_id.
     """
-    prints = stored(docs.select("doc_id", fingerprints(F.col("text"), words).alias("fingerprint")), "fingerprints")
-    roots = component_roots(close_links(prints.select(F.col("fingerprint").alias("value")).distinct(), distance))
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).join(
-        roots, F.col("fingerprint") == F.col("node"), "left"
-    ).select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    least = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    return prints.join(classes.join(least, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    return _components(docs, words, distance).select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,16 +212,15 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
-    """Keep the document with the smallest doc_id of each component, once; all columns stay.
+    """Keep one document of each component, one with its smallest doc_id; all columns stay.
 
-    Rows without doc_id count as one document, which stays if its whole component
-    has no doc_id.
+    Different texts that share a doc_id, or have none, are documents of their own.
     """
-    found = near_duplicates(docs, words, distance)
-    # A struct that holds a null equals another, so one shuffle serves the join and the rows that repeat an id.
-    kept = found.where("doc_id <=> component_id").select(F.struct("doc_id").alias("_document")).distinct()
+    found = _components(docs, words, distance).where("doc_id <=> component_id")
+    # A struct that holds a null equals another, so one shuffle serves the join and the rows that repeat a document.
+    kept = found.groupBy("root").agg(F.min(F.struct("doc_id", "copy")).alias("_document")).select("_document")
     return (
-        docs.withColumn("_document", F.struct("doc_id"))
+        docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("copy")))
         .join(kept, "_document", "left_semi")
         .dropDuplicates(["_document"])
         .drop("_document")

@@ -64,6 +64,12 @@ def test_simhash_components(docs, nothing, rows):
     assert simhash.near_duplicates(nothing).count() == 0 == simhash.one_of_each(nothing).count()
 
 
+def test_different_texts_without_own_id_stay(spark):
+    texts = [(None, prose(1)), (None, prose(2)), (None, prose(2)), (7, prose(3)), (7, prose(4)), (8, prose(4))]
+    kept = simhash.one_of_each(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, prose(1)), (None, prose(2)), (7, prose(3)), (7, prose(4))])
+
+
 def test_links_connect_dense_and_large_nodes(spark):
     """Many close values in one node, searched whole and cut into cells, give the same single component."""
     values = sorted({(1 << a) | (1 << b) for a in range(40) for b in range(40)})
