@@ -50,14 +50,15 @@ def hash_sizes(vectors: int, threshold: float, recall: float) -> tuple[int, int]
     return bits, 1 if together == 1 else math.ceil(math.log(1 - recall) / math.log(1 - together))
 
 
-@lru_cache(4)
+@lru_cache(256)
 def _planes(size: int, bits: int, tables: int) -> np.ndarray:
-    return np.random.default_rng(11).standard_normal((size, tables * bits))
+    """Hyperplanes of all tables as columns; those of a table stay the same when more tables follow."""
+    return np.random.default_rng(11).standard_normal((tables * bits, size)).T
 
 
 def buckets(units: np.ndarray, bits: int, tables: int) -> np.ndarray:
     """The bucket of each vector in each table."""
-    signs = units @ _planes(units.shape[1], bits, tables)[:, : tables * bits] > 0
+    signs = units @ _planes(units.shape[1], bits, tables) > 0
     return signs.reshape(len(units), tables, bits) @ (1 << np.arange(bits))
 
 

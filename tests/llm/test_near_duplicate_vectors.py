@@ -71,8 +71,7 @@ def test_many_tables_and_divided_buckets(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BUCKET", 64)
     hashed = Counter(map(tuple, vectors.near_duplicate_vectors(frame).collect()))
     every = pairs(expected(rows))
-    # Pairs of a group are missed together, so the share found varies around the mean.
-    assert 0.97 * every <= pairs(alone) <= every
-    assert 0.97 * every <= pairs(hashed) <= every
+    assert 0.995 * every <= pairs(alone) <= every
+    assert 0.995 * every <= pairs(hashed) <= every
     monkeypatch.setattr(vectors, "BUCKET", 1 << 20)
     assert Counter(map(tuple, vectors.near_duplicate_vectors(frame).collect())) == expected(rows)
