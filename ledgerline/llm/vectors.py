@@ -127,7 +127,8 @@ def counted_links(distinct: DataFrame, kind: str, threshold: float, bits: int, t
     key = ["size", "number", "bucket"]
     placed = distinct.withColumns({"size": F.length("vector"), "hashes": hashed("vector")})
     rows = placed.select("*", F.explode(ids).alias("number")).withColumn("bucket", F.get("hashes", "number")).drop("hashes")
-    large = rows.groupBy(*key).agg(F.ceil(F.count("*") / CELL).cast("int").alias("cells")).where("cells > 1")
+    # Few buckets are large; written, they are known to be few, and the vectors needn't be shuffled for the join.
+    large = stored(rows.groupBy(*key).agg(F.ceil(F.count("*") / CELL).cast("int").alias("cells")).where("cells > 1"), "large-buckets")
     cells = (
         rows.join(large, key, "left").withColumn("cells", F.coalesce("cells", F.lit(1)))
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("cells")).cast("int"))
