@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import text_key, valid_month
+from ledgerline.functions.columns import half_year, quarter, text_key, valid_month
 from ledgerline.operators.joins import bounded_broadcast, broadcast_if_small
 from ledgerline.schemas import FACT_AMOUNT, LINE_COLUMN_NAMES, LINE_COLUMNS
 
@@ -63,6 +63,32 @@ def _amount_report(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def month_totals(mart: DataFrame) -> DataFrame:
+    """Monthly totals per P&L line for all products, each portfolio and each brand.
+
+    Rows are added up per brand and portfolio first, so the three levels read few rows.
+    """
+    line = ["year", "month", "pl_structure_level_1"]
+    base = _amount_report(mart, [*line, "portfolio_type", "short_brand"])
+    level = lambda name, value: F.struct(F.lit(name).alias("product_level"), value.cast("string").alias("product"))
+    levels = F.array(level("all", F.lit(None)), *(level(c, F.col(c)) for c in ("portfolio_type", "short_brand")))
+    rows = base.select(*line, "amount", "n_rows", F.explode(levels).alias("_l")).select(*line, "_l.*", "amount", "n_rows")
+    return _added_up(rows, [*line, "product_level", "product"])
+
+
+def _added_up(totals: DataFrame, keys: list[str]) -> DataFrame:
+    return totals.groupBy(*keys).agg(F.sum("amount").cast(FACT_AMOUNT).alias("amount"), F.sum("n_rows").alias("n_rows"))
+
+
+def pnl_cube(totals: DataFrame) -> DataFrame:
+    """Totals of every pair of a time level and a product level, from monthly totals."""
+    times = {"year": F.lit(None).cast("int"), "half_year": half_year("month"), "quarter": quarter("month"), "month": F.col("month")}
+    levels = F.array(*(F.struct(F.lit(name).alias("time_level"), period.alias("period")) for name, period in times.items()))
+    keys = ["year", "product_level", "product", "pl_structure_level_1"]
+    rows = totals.select(*keys, "amount", "n_rows", F.explode(levels).alias("_t")).select("_t.*", *keys, "amount", "n_rows")
+    return _added_up(rows, ["time_level", "year", "period", *keys[1:]])
+
+
 def pnl_by_brand_month(mart: DataFrame) -> DataFrame:
     return _amount_report(mart, ["short_brand", "year", "month", "pl_structure_level_1"])
 

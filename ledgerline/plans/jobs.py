@@ -354,16 +354,20 @@ def load_staging_job(spark: SparkSession, folder: str) -> DataFrame:
 def load_ods_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load staging, then the ODS layer from it; returns row counts per ODS table."""
     run = warehouse.Warehouse(spark)
-    warehouse.load_staging(spark, DeliveredSheets(spark, folder), run)
-    return warehouse.load_ods(spark, run, VALIDITY_STAMP)
+
+    def work() -> None:
+        warehouse.load_staging(spark, DeliveredSheets(spark, folder), run)
+        warehouse.load_ods(spark, run, VALIDITY_STAMP)
+
+    run.load(work)
+    return run.counts(warehouse.ODS_OBJECTS)
 
 
 def load_star_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load staging and ODS, then the star schema; returns row counts per star table."""
     run = warehouse.Warehouse(spark)
-    warehouse.load_staging(spark, DeliveredSheets(spark, folder), run)
-    warehouse.load_ods(spark, run, VALIDITY_STAMP)
-    return warehouse.load_star(spark, run)
+    warehouse.build(spark, DeliveredSheets(spark, folder), run, VALIDITY_STAMP)
+    return run.counts(warehouse.STAR_OBJECTS)
 
 
 def warehouse_build_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,6 +382,13 @@ def data_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     return run.mart()
 
 
+def pnl_cube_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Full build, then the totals of every reporting level from the stored months."""
+    run = warehouse.Warehouse(spark)
+    warehouse.build(spark, DeliveredSheets(spark, folder), run, VALIDITY_STAMP)
+    return run.cube()
+
+
 def overwrite_periods_job(spark: SparkSession, folder: str, year: int = REBUILD_YEAR) -> DataFrame:
     """Rebuild the twelve months of ``year`` in the ledger and fact tables."""
     periods = [(year, m) for m in range(1, 13)]

@@ -1,31 +1,48 @@
 """The warehouse: staging, ODS and star layers plus the reporting view.
 
-Layers are catalog databases of Parquet tables stored under one root folder
-(by default the session's warehouse directory).  Every load writes new folders,
-reads and returns only what it wrote, and as its last step points the catalog at
-them.  So loads may overlap: none sees another's half-written files, and the one
-that finishes last is what the tables show.  The ledger and fact tables are
-partitioned by (year, month): a refresh replaces only the periods it touched.
-
-Folders that no table points to any more stay on disk, since a running query may
-still read them; remove old ones when no query from before the last load runs.
+Layers are databases of Parquet tables stored under one root folder (by default the
+session's warehouse directory).  A load writes new folders and publishes all its tables in
+one step, as the next snapshot (see ``snapshots``).  Until then nobody else sees any of it,
+and whoever reads through ``Warehouse`` sees one snapshot whole.  A load that has read what
+another one replaced in the meantime runs again.
+
+For SQL, every table is a view of its newest version, such as ``dds.fact_tbl``; these views
+follow one after the other.  ``data_mart.data_mart`` joins tables of a single snapshot.
+
+The ledger and fact tables are partitioned by (year, month): a refresh replaces only the
+periods it touched.  Folders that no snapshot needs any more stay on disk, since a running
+query may still read them; remove old ones when no query from before the last load runs.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Callable, Iterable
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import dimensions, quality
+from ledgerline.operators import dimensions, quality, reports
+from ledgerline.operators.joins import estimated_bytes
 from ledgerline.plans.pipeline import LoadableInputs, Pipeline
-from ledgerline.schemas import LEDGER_TABLES, SALES_PLACEHOLDER, SHAPES, SHEET_TABLES
+from ledgerline.plans.snapshots import Partition, Snapshot, SnapshotFolder, TableVersion
+from ledgerline.schemas import LEDGER_TABLES, SHAPES, SHEET_TABLES
 from ledgerline.session import warehouse_root
-from ledgerline.sources.sheets import DeliveredSheets, loadable_rows, over_length_rows, raw_ledger
-
-BATCH_LOAD_ID = "full"
+from ledgerline.sources.sheets import (
+    DeliveredSheets,
+    as_delivery,
+    extract_brand_spend,
+    extract_costs,
+    extract_sales,
+    over_length_rows,
+    workbook_versions,
+)
+
+# Full loads are staged in bundles of workbooks, so that a correction rewrites one bundle only.
+BUNDLE_BYTES = 16 << 30
 
 RAW_LEDGER_COLUMNS = ["gl_code_sap", "amount", "year", "month", "sku_raw", "source", "row_index"]
 
@@ -67,6 +84,7 @@ TABLES: dict[str, tuple[list[tuple[str, str]], list[str]]] = {
             ("sku_raw", TEXT),
             ("source", "STRING"),
             ("row_index", "BIGINT"),
+            ("table_name", "STRING"),
             ("load_id", "STRING"),
         ],
         ["load_id"],
@@ -84,8 +102,16 @@ TABLES: dict[str, tuple[list[tuple[str, str]], list[str]]] = {
         ],
         ["load_id"],
     ),
+    # The version of each workbook that staging holds: its load time, rows and content hash.
     "staging.loaded_files": (
-        [("table_name", "STRING"), ("file_name", "STRING"), ("load_id", "STRING")],
+        [
+            ("table_name", "STRING"),
+            ("file_name", "STRING"),
+            ("loaded_at", "TIMESTAMP"),
+            ("n_rows", "BIGINT"),
+            ("content", "DECIMAL(38,0)"),
+            ("load_id", "STRING"),
+        ],
         ["load_id"],
     ),
     # Streamed sheet rows as they arrived, footers included: a workbook may come in several batches.
@@ -157,6 +183,7 @@ TABLES: dict[str, tuple[list[tuple[str, str]], list[str]]] = {
         ],
         [],
     ),
+    "ods.prod_deliveries": ([("delivered", "TIMESTAMP_NTZ")], []),
     "ods.rejected_keys": (
         [("table_name", "STRING"), ("key_value", "STRING"), ("kind", "STRING"), ("n_rows", "BIGINT")],
         [],
@@ -194,8 +221,33 @@ TABLES: dict[str, tuple[list[tuple[str, str]], list[str]]] = {
         ],
         ["year", "month"],
     ),
+    # Totals of each month, from which all longer periods add up.
+    "dds.pnl_totals": (
+        [
+            ("product_level", "STRING"),
+            ("product", TEXT),
+            ("pl_structure_level_1", TEXT),
+            ("amount", "DECIMAL(38,6)"),
+            ("n_rows", "BIGINT"),
+            ("year", "INT"),
+            ("month", "INT"),
+        ],
+        ["year", "month"],
+    ),
 }
 
+# Views for SQL over the stored totals: their key columns and the product level they add up.
+TOTAL_REPORTS = {
+    "data_mart.pnl_by_quarter": ("year, quarter", "all"),
+    "data_mart.pnl_by_half_year": ("year, half_year", "all"),
+    "data_mart.pnl_by_portfolio": ("product AS portfolio_type, year", "portfolio_type"),
+    "data_mart.pnl_by_brand_month": ("product AS short_brand, year, month", "short_brand"),
+}
+TOTAL_ROWS = """
+SELECT {keys}, pl_structure_level_1, CAST(sum(amount) AS DECIMAL(38,6)) AS amount, sum(n_rows) AS n_rows
+FROM {totals} LEFT JOIN {calendar} USING (month) WHERE product_level = '{level}' GROUP BY ALL
+"""
+
 # Columns each task sorts its rows by before writing (see the staging tables).
 CLUSTER_BY = {
     "staging.stg_data": ["year", "month"],
@@ -226,11 +278,20 @@ LEFT JOIN {products} p ON f.sku_code = p.sku_code
 LEFT JOIN {accounts} a ON f.gl_code_sap = a.gl_code_sap
 LEFT JOIN {calendar} c ON f.month = c.month
 """
+FACT_COLUMNS = ["gl_code_sap", "amount", "year", "month", "sku_code", "source"]
 MART_TABLES = {
     "fact": "dds.fact_tbl", "products": "dds.dim_prods", "accounts": "dds.dim_pl", "calendar": "dds.dim_calendar",
 }
 
 Period = tuple[int | None, int | None]
+T = TypeVar("T")
+
+#: How often a load starts again because another one changed what it had read.
+LOAD_ATTEMPTS = 10
+#: Snapshots whose tables stay in the catalog for queries that still read them.
+KEPT_SNAPSHOTS = 50
+#: Held while this process takes a snapshot's number, since local file systems check and rename in two steps.
+PUBLISHING = threading.Lock()
 
 
 def _ddl(table: str) -> str:
@@ -248,33 +309,130 @@ def partition_filter(names: list[str], values: list[tuple]) -> Column:
 
 
 class Warehouse:
-    """One run's view of the layers: what it has written itself, and else the catalog's tables."""
+    """One run's view of the layers: the snapshot it started from and what it has written itself."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        self.snapshots = SnapshotFolder(spark, f"{self.root}/_snapshots")
+        self._base: Snapshot | None = None
+        self._loading = self._depends = False
         self._own: dict[str, DataFrame] = {}
-        # Tables whose folders wait for publish(), with the partitions to replace (None: all).
-        self._waiting: list[tuple[str, str, list[tuple] | None]] = []
+        # What the load replaces: each table's new folders, and the old partitions to leave out (None: all).
+        self._changes: dict[str, tuple[dict[Partition, str], set[Partition] | None]] = {}
 
     def new_folder(self, table: str) -> str:
         db, name = table.split(".")
         return f"{self.root}/{db}.db/{name}/{uuid.uuid4().hex[:12]}"
 
-    def create(self) -> None:
-        """Create the four databases and every layer table if absent."""
+    # ------------------------------------------------------------ loads
+
+    def load(self, work: Callable[[], T], stream: tuple[str, int] | None = None) -> T | None:
+        """Run ``work`` and publish all that it writes in one step; loads inside another join it.
+
+        ``work`` starts from the newest snapshot, and starts again if another load changes what it has
+        read.  ``stream`` names a stream and its batch, which is skipped if it was published before.
+        """
+        if self._loading:
+            return work()
+        for _ in range(LOAD_ATTEMPTS):
+            self._base, self._depends = self.snapshots.newest(), False
+            self._own.clear()
+            self._changes.clear()
+            if stream and self._base.progress.get(stream[0], -1) >= stream[1]:
+                return None
+            self._loading = True
+            try:
+                result = work()
+                if self._publish(dict([stream]) if stream else {}):
+                    return result
+            finally:
+                self._loading = False
+        raise RuntimeError(f"other loads kept changing the same tables; gave up after {LOAD_ATTEMPTS} attempts")
+
+    def _publish(self, progress: dict[str, int]) -> bool:
+        """Publish the changes on top of the newest snapshot; False if they were made from an older one."""
+        while self._changes or progress:
+            newest = self.snapshots.newest()
+            if self._depends and newest.number != self._base.number:
+                return False
+            tables = dict(newest.tables)
+            for table in TABLES:
+                new, replaced = self._changes.get(table, ({}, set()))
+                if table in self._changes or table not in tables:
+                    held = tables[table].folders if table in tables and replaced is not None else {}
+                    folders = {p: f for p, f in held.items() if p not in replaced} | new
+                    tables[table] = TableVersion(uuid.uuid4().hex[:12], folders)
+            following = Snapshot(newest.number + 1, tables, newest.progress | progress)
+            changed = [t for t in TABLES if t not in newest.tables or tables[t].id != newest.tables[t].id]
+            self._create_databases()
+            for table in changed:
+                self._catalog_table(table, tables[table])
+            with PUBLISHING:
+                added = self.snapshots.add(following)
+            if added:
+                self._base, self._depends = following, False
+                self._own.clear()
+                self._changes.clear()
+                self._show(changed)
+                self._forget(following.number - KEPT_SNAPSHOTS)
+                break
+            for table in changed:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}_{tables[table].id}")
+        return True
+
+    def _forget(self, number: int) -> None:
+        """Drop the catalog's tables for versions that ended with an old snapshot; their folders stay."""
+        if number < 1:
+            return
+        old, after = self.snapshots.read(number), self.snapshots.read(number + 1)
+        for table, version in old.tables.items():
+            if after.tables[table].id != version.id:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}_{version.id}")
+
+    def _show(self, changed: list[str]) -> None:
+        """Let the views for SQL follow the newest snapshot."""
+        shown = None
+        while shown is None or shown.number != self.snapshots.newest().number:
+            shown = self.snapshots.newest()
+            names = {table: self._catalog_table(table, shown.tables[table]) for table in {*changed, *MART_TABLES.values()}}
+            with PUBLISHING:
+                for table in changed:
+                    self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {names[table]}")
+                if set(changed) & set(MART_TABLES.values()):
+                    rows = MART_ROWS.format(**{name: names[table] for name, table in MART_TABLES.items()})
+                    self.spark.sql(f"CREATE OR REPLACE VIEW {MART_VIEW} AS {rows}")
+                if "dds.pnl_totals" in changed:
+                    for view, (keys, level) in TOTAL_REPORTS.items():
+                        rows = TOTAL_ROWS.format(keys=keys, level=level, totals=names["dds.pnl_totals"], calendar=names["dds.dim_calendar"])
+                        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+
+    def _create_databases(self) -> None:
         for db in DATABASES:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/{db}.db'")
-        for table, (columns, partitions) in TABLES.items():
-            cols = ", ".join(f"{name} {ddl}" for name, ddl in columns)
-            parts = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet{parts} "
-                f"LOCATION '{self.new_folder(table)}'"
-            )
-
-    def _write(self, table: str, df: DataFrame) -> tuple[str, DataFrame]:
-        """Write ``df`` (columns matched by name) to a new folder and read it back."""
+
+    def _catalog_table(self, table: str, version: TableVersion) -> str:
+        """The catalog's table for one version, made if this catalog lacks it."""
+        name = f"{table}_{version.id}"
+        if self.spark.catalog.tableExists(name):
+            return name
+        columns, partitions = TABLES[table]
+        types = dict(columns)
+        shape = ", ".join(f"{column} {ddl}" for column, ddl in columns)
+        parts = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+        folder = version.folders.get((), self.new_folder(table))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({shape}) USING parquet{parts} LOCATION '{folder}'")
+        if partitions and version.folders:
+            value = lambda c, v: "null" if v is None else str(v) if types[c] == "INT" else f"'{v}'"
+            spec = lambda p: ", ".join(f"{c}={value(c, v)}" for c, v in zip(partitions, p, strict=True))
+            added = " ".join(f"PARTITION ({spec(p)}) LOCATION '{place}'" for p, place in version.folders.items())
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
+        return name
+
+    # ------------------------------------------------------------ writing
+
+    def _write(self, table: str, df: DataFrame) -> tuple[dict[Partition, str], DataFrame]:
+        """Write ``df`` (columns matched by name) to a new folder; returns its partitions' folders and the rows."""
         columns, partitions = TABLES[table]
         shaped = df.select(*[F.col(name).cast(ddl.replace(TEXT, "string")).alias(name) for name, ddl in columns])
         if table in CLUSTER_BY:
@@ -285,93 +443,83 @@ class Warehouse:
             shaped = shaped.hint("rebalance", *partitions)
         path = self.new_folder(table)
         shaped.write.partitionBy(*partitions).parquet(path)
-        return path, self.spark.read.schema(_ddl(table)).parquet(path)
+        written = self.spark.read.schema(_ddl(table)).parquet(path)
+        if not partitions:
+            return {(): path}, written
+        folder = lambda values: "/".join(f"{n}={EMPTY_PARTITION if v is None else v}" for n, v in zip(partitions, values, strict=True))
+        found = [tuple(row) for row in written.select(*partitions).distinct().collect()]
+        return {p: f"{path}/{folder(p)}" for p in found}, written
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Replace the whole table; others see it after ``publish``."""
-        path, self._own[table] = self._write(table, df)
-        self._waiting.append((table, path, None))
+        """Replace the whole table."""
+        folders, self._own[table] = self._write(table, df)
+        self._changes[table] = (folders, None)
 
-    def replace_partitions(self, table: str, df: DataFrame, also: list[tuple] = ()) -> DataFrame:
-        """Replace the partitions that ``df`` has rows for, and empty those in ``also`` that it hasn't.
+    def replace_partitions(self, table: str, df: DataFrame, also: Iterable[Partition] = ()) -> DataFrame:
+        """Replace the partitions that ``df`` has rows for, and remove those in ``also`` that it hasn't.
 
-        Returns the rows as written; others see them after ``publish``.
+        Returns the rows as written.
         """
-        path, written = self._write(table, df)
-        names = TABLES[table][1]
-        found = [tuple(row) for row in written.select(*names).distinct().collect()]
-        replaced = [*found, *(p for p in also if p not in found)]
-        self._waiting.append((table, path, replaced))
-        if table in self._own:
-            self._own[table] = self._own[table].where(~partition_filter(names, replaced)).unionByName(written)
+        before = self._rows(table)
+        folders, written = self._write(table, df)
+        replaced = {*folders, *also}
+        earlier, left_out = self._changes.get(table, ({}, set()))
+        folders = {p: f for p, f in earlier.items() if p not in replaced} | folders
+        self._changes[table] = (folders, None if left_out is None else left_out | replaced)
+        self._own[table] = before.where(~partition_filter(TABLES[table][1], sorted(replaced, key=repr))).unionByName(written)
         return written
 
-    def publish(self) -> None:
-        """Point the catalog's tables and partitions at the folders written since the last call."""
-        for table, path, parts in self._waiting:
-            names = TABLES[table][1]
-            if not names:
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-                continue
-            present = {tuple(row) for row in self.spark.read.schema(_ddl(table)).parquet(path).select(*names).distinct().collect()}
-            listed = self._listed(table)
-            self._point(table, path, present, listed, parts if parts is not None else [*present, *(listed - present)])
-        self._waiting.clear()
-
-    def _listed(self, table: str) -> set[tuple]:
-        """Values of the partitions that the catalog lists."""
-        types = dict(TABLES[table][0])
-
-        def value(part: str):
-            name, _, text = part.partition("=")
-            return None if text == EMPTY_PARTITION else int(text) if types[name] == "INT" else text
-
-        return {tuple(map(value, r[0].split("/"))) for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-
-    def _point(self, table: str, path: str, present: set[tuple], listed: set[tuple], parts: list[tuple]) -> None:
-        names = TABLES[table][1]
-        quoted = lambda v: "null" if v is None else str(v) if isinstance(v, int) else f"'{v}'"
-        spec = lambda values: ", ".join(f"{n}={quoted(v)}" for n, v in zip(names, values, strict=True))
-        folder = lambda values: "/".join(f"{n}={EMPTY_PARTITION if v is None else v}" for n, v in zip(names, values, strict=True))
-        nothing = f"{path}/_empty"
-        if any(p not in present for p in parts):
-            self.spark.range(0).write.mode("ignore").parquet(nothing)
-        places = {p: f"{path}/{folder(p)}" if p in present else nothing for p in parts}
-        if new := [p for p in parts if p not in listed]:
-            added = " ".join(f"PARTITION ({spec(p)}) LOCATION '{places[p]}'" for p in new)
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
-        # A partition is never dropped, so a load that overlaps this one can always set it.
-        for p in (p for p in parts if p in listed):
-            self.spark.sql(f"ALTER TABLE {table} PARTITION ({spec(p)}) SET LOCATION '{places[p]}'")
-
-    def hold(self, *tables: str) -> None:
-        """Let ``table`` show the partitions that this run replaces from now on, also before ``publish``."""
-        for table in tables:
-            self._own[table] = self.table(table)
+    def empty(self, *tables: str) -> None:
+        """Remove every row of the tables."""
+        self.load(lambda: [self.replace(table, self.spark.createDataFrame([], _ddl(table))) for table in tables])
+
+    # ------------------------------------------------------------ reading
+
+    def _rows(self, table: str, snapshot: Snapshot | None = None) -> DataFrame:
+        if snapshot is None and table in self._own:
+            return self._own[table]
+        if snapshot is None:
+            self._base = self._base or self.snapshots.newest()
+        version = (snapshot or self._base).tables.get(table)
+        if version is None:
+            return self.spark.createDataFrame([], _ddl(table))
+        self._create_databases()
+        return self.spark.table(self._catalog_table(table, version))
 
     def table(self, table: str) -> DataFrame:
-        """The rows this run gave the table, or else those it has now."""
-        return self._own[table] if table in self._own else self.current(table)
+        """The rows this run gave the table, or else those it had when the run started."""
+        self._depends |= table not in self._own
+        return self._rows(table)
 
     def current(self, table: str) -> DataFrame:
-        """The rows the catalog's table has now."""
-        self.spark.catalog.refreshTable(table)
-        return self.spark.table(table)
+        """The rows the table has now."""
+        return self._rows(table, self.snapshots.newest())
 
-    def empty(self, table: str) -> None:
-        """Remove every row of ``table`` at once (the table itself stays)."""
-        self.replace(table, self.spark.createDataFrame([], _ddl(table)))
-        self.publish()
-        del self._own[table]
+    def partitions(self, table: str) -> list[Partition]:
+        """The table's partitions when the run started."""
+        self._base = self._base or self.snapshots.newest()
+        return sorted(self._base.tables[table].folders, key=repr) if table in self._base.tables else []
 
     def mart(self) -> DataFrame:
         """The reporting view's rows over this run's star tables."""
-        return self.spark.sql(MART_ROWS, **{name: self.table(table) for name, table in MART_TABLES.items()})
+        return self.spark.sql(MART_ROWS, **{name: self._rows(table) for name, table in MART_TABLES.items()})
+
+    def replace_totals(self, periods: list[Period] | None = None) -> None:
+        """Renew the stored totals of some periods, or of all."""
+        rows = self.mart()
+        if periods is None:
+            self.replace("dds.pnl_totals", reports.month_totals(rows))
+        else:
+            self.replace_partitions("dds.pnl_totals", reports.month_totals(rows.where(period_filter(periods))), also=periods)
+
+    def cube(self) -> DataFrame:
+        """The P&L totals of every reporting level, added up from the stored months."""
+        return reports.pnl_cube(self.table("dds.pnl_totals"))
 
     def counts(self, objects: list[str]) -> DataFrame:
         """object_name and n_rows of each object, as this run has left it."""
         parts = [
-            (self.mart() if name == MART_VIEW else self.table(name))
+            (self.mart() if name == MART_VIEW else self._rows(name))
             .groupBy().agg(F.count(F.lit(1)).alias("n_rows"))
             .select(F.lit(name).alias("object_name"), "n_rows")
             for name in objects
@@ -382,7 +530,8 @@ class Warehouse:
 
     def staging_inputs(self) -> LoadableInputs:
         """Loadable rows as held in staging (every load id)."""
-        raw = self.table("staging.stg_data").select(*RAW_LEDGER_COLUMNS)
+        staged = self.table("staging.stg_data")
+        raw = staged.select(*RAW_LEDGER_COLUMNS)
         spend = self.table("staging.stg_ap_brand").select(
             "gl_code_sap", "short_brand", "year", "month", "amount",
             F.col("source").alias("file_name"), "row_index",
@@ -393,38 +542,46 @@ class Warehouse:
             self.table("staging.pl_struct"),
             raw,
             spend,
+            staged.where(F.col("table_name") == "sales_rows").select(*RAW_LEDGER_COLUMNS),
         )
 
 
-def _staged_spend(spend_loadable: DataFrame, load_id: str) -> DataFrame:
-    return spend_loadable.select(
-        "gl_code_sap", "amount", "year", "month", "short_brand",
-        F.col("file_name").alias("source"), "row_index", F.lit(load_id).alias("load_id"),
-    )
+def staged_rows(loadable: dict[str, DataFrame], load_id: Callable[[str], Column]) -> dict[str, DataFrame]:
+    """Loadable rows of the three ledger sheets as the staging tables hold them.
+
+    ``load_id`` gives the load of each row from the column that names its workbook.
+    """
+    ledger = [
+        extract(loadable[table]).withColumn("table_name", F.lit(table))
+        for table, extract in (("cost_rows", extract_costs), ("sales_rows", extract_sales))
+    ]
+    tables = {
+        "staging.stg_data": reduce(DataFrame.unionByName, ledger),
+        "staging.stg_ap_brand": extract_brand_spend(loadable["brand_spend_rows"]),
+    }
+    return {table: rows.withColumn("load_id", load_id("source")) for table, rows in tables.items()}
 
 
 def load_staging(spark: SparkSession, sheets: DeliveredSheets, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the loadable sheet rows into staging; over-long rows go to quarantine."""
     wh = warehouse or Warehouse(spark)
-    wh.create()
-    wh.replace("staging.pl_struct", sheets.loadable("pl_accounts"))
-    wh.replace("staging.prod", sheets.loadable("product_master"))
-    raw = raw_ledger(sheets.loadable("cost_rows"), sheets.loadable("sales_rows"))
-    wh.replace("staging.stg_data", raw.withColumn("load_id", F.lit(BATCH_LOAD_ID)))
-    wh.replace("staging.stg_ap_brand", _staged_spend(sheets.loadable("brand_spend_rows"), BATCH_LOAD_ID))
-    files = reduce(
-        DataFrame.unionByName,
-        [
-            sheets.rows(t).select(F.lit(t).alias("table_name"), "file_name").distinct()
-            for t in ("sales_rows", "cost_rows", "brand_spend_rows")
-        ],
-    )
-    wh.replace("staging.loaded_files", files.withColumn("load_id", F.lit(BATCH_LOAD_ID)))
-    rejected = quality.type_violations(
-        {t: over_length_rows(sheets.body(t), SHAPES[t]) for t in SHEET_TABLES}
-    ).where(F.col("rule") == "over_length")
-    wh.replace("staging.rejected_rows", rejected)
-    wh.publish()
+    bundles = 1 + sum(estimated_bytes(sheets.rows(t)) for t in LEDGER_TABLES) // BUNDLE_BYTES
+    bundle = lambda file: F.format_string("full-%06d", F.pmod(F.xxhash64(file), F.lit(bundles)))
+
+    def work() -> None:
+        wh.replace("staging.pl_struct", sheets.loadable("pl_accounts"))
+        wh.replace("staging.prod", sheets.loadable("product_master"))
+        for table, rows in staged_rows({t: sheets.loadable(t) for t in LEDGER_TABLES}, bundle).items():
+            wh.replace(table, rows)
+        rows = reduce(DataFrame.unionByName, [as_delivery(t, sheets.rows(t)) for t in LEDGER_TABLES])
+        wh.replace("staging.loaded_files", workbook_versions(rows).withColumn("load_id", bundle("file_name")))
+        wh.replace("staging.arrived_rows", wh.current("staging.arrived_rows").limit(0))
+        rejected = quality.type_violations(
+            {t: over_length_rows(sheets.body(t), SHAPES[t]) for t in SHEET_TABLES}
+        ).where(F.col("rule") == "over_length")
+        wh.replace("staging.rejected_rows", rejected)
+
+    wh.load(work)
     return wh.counts(STAGING_OBJECTS)
 
 
@@ -446,19 +603,23 @@ def load_ods(
 ) -> DataFrame:
     """Load the ODS layer from staging: key check, clean dimensions, conformed ledger."""
     wh = warehouse or Warehouse(spark)
-    wh.create()
-    inputs = wh.staging_inputs()
-    pipeline = Pipeline(inputs, as_of=validity_as_of)
-    require_lines(pipeline, ["Gross sales"])
-    wh.replace(
-        "ods.rejected_keys",
-        quality.key_violations({"product_master": inputs.products, "pl_accounts": inputs.accounts}),
-    )
+
+    def work() -> None:
+        pipeline = Pipeline(wh.staging_inputs(), as_of=validity_as_of)
+        require_lines(pipeline, ["Gross sales"])
+        load_clean_masters(wh, pipeline)
+        wh.replace("ods.ods_data", pipeline.ods_ledger)
+
+    wh.load(work)
+    return wh.counts(ODS_OBJECTS)
+
+
+def load_clean_masters(wh: Warehouse, pipeline: Pipeline) -> None:
+    """Load the ODS products and accounts; keys that break their rules go to quarantine."""
+    masters = {"product_master": pipeline.inputs.products, "pl_accounts": pipeline.inputs.accounts}
+    wh.replace("ods.rejected_keys", quality.key_violations(masters))
     wh.replace("ods.pl_struct", pipeline.accounts)
     wh.replace("ods.prod", pipeline.product_validity())
-    wh.replace("ods.ods_data", pipeline.ods_ledger)
-    wh.publish()
-    return wh.counts(ODS_OBJECTS)
 
 
 def ods_pipeline(spark: SparkSession, wh: Warehouse) -> Pipeline:
@@ -467,28 +628,30 @@ def ods_pipeline(spark: SparkSession, wh: Warehouse) -> Pipeline:
         wh.staging_inputs(),
         accounts=wh.table("ods.pl_struct"),
         products=wh.table("ods.prod").select("sku_code", "short_brand", "portfolio_type"),
-        ledger=wh.table("ods.ods_data").select("gl_code_sap", "amount", "year", "month", "sku_code", "source"),
+        ledger=wh.table("ods.ods_data").select(*FACT_COLUMNS),
     )
 
 
+def load_star_masters(wh: Warehouse) -> None:
+    """Load the star's products, accounts and calendar."""
+    wh.replace("dds.dim_pl", wh.table("ods.pl_struct"))
+    wh.replace("dds.dim_prods", wh.table("ods.prod"))
+    wh.replace("dds.dim_calendar", dimensions.calendar_dim(wh.spark))
+
+
 def load_star(spark: SparkSession, warehouse: Warehouse | None = None, formulas="as_written") -> DataFrame:
     """Load the star schema from the ODS layer and the calendar."""
     wh = warehouse or Warehouse(spark)
-    wh.create()
-    pipeline = ods_pipeline(spark, wh)
-    require_lines(pipeline, REQUIRED_LINES[1:])
-    wh.replace("dds.dim_pl", wh.table("ods.pl_struct"))
-    wh.replace("dds.dim_prods", wh.table("ods.prod"))
-    wh.replace("dds.dim_calendar", pipeline.calendar)
-    wh.replace("dds.fact_tbl", pipeline.fact(formulas))
-    wh.publish()
-    return wh.counts(STAR_OBJECTS)
 
+    def work() -> None:
+        pipeline = ods_pipeline(spark, wh)
+        require_lines(pipeline, REQUIRED_LINES[1:])
+        load_star_masters(wh)
+        wh.replace("dds.fact_tbl", pipeline.fact(formulas))
+        wh.replace_totals()
 
-def publish_mart(spark: SparkSession) -> DataFrame:
-    """Create or replace the reporting view over the star tables."""
-    spark.sql(f"CREATE OR REPLACE VIEW {MART_VIEW} AS {MART_ROWS.format(**MART_TABLES)}")
-    return spark.table(MART_VIEW)
+    wh.load(work)
+    return wh.counts(STAR_OBJECTS)
 
 
 def build(
@@ -498,13 +661,16 @@ def build(
     validity_as_of: str | None = None,
     formulas="as_written",
 ) -> DataFrame:
-    """Sources -> staging -> ODS -> star -> reporting view, in one run."""
+    """Sources -> staging -> ODS -> star -> reporting view, in one run, published in one step."""
     wh = warehouse or Warehouse(spark)
     require_lines(Pipeline(LoadableInputs.from_sheets(sheets)))
-    load_staging(spark, sheets, wh)
-    load_ods(spark, wh, validity_as_of)
-    load_star(spark, wh, formulas)
-    publish_mart(spark)
+
+    def work() -> None:
+        load_staging(spark, sheets, wh)
+        load_ods(spark, wh, validity_as_of)
+        load_star(spark, wh, formulas)
+
+    wh.load(work)
     return wh.counts(STAGING_OBJECTS + ODS_OBJECTS + STAR_OBJECTS + [MART_VIEW])
 
 
@@ -525,9 +691,8 @@ def rebuild_periods(
     Every stage is period-local (allocation is per brand and month, subtotals
     per SKU and month), so the inputs are cut to the periods before any
     shuffle.  The fact is derived from the ledger just written, and a period
-    left without rows is emptied in both tables.  Returns the new fact rows.
+    left without rows is removed from both tables.  Returns the new fact rows.
     """
-    wh.create()
     keep = period_filter(periods)
     scoped = LoadableInputs(
         spark,
@@ -537,14 +702,17 @@ def rebuild_periods(
         inputs.spend.where(keep),
         None if inputs.sales is None else inputs.sales.where(keep),
     )
-    pipeline = Pipeline(scoped)
-    require_lines(pipeline)
-    columns = ["gl_code_sap", "amount", "year", "month", "sku_code", "source"]
-    ledger = wh.replace_partitions("ods.ods_data", pipeline.ods_ledger.where(keep), also=periods)
-    star = Pipeline(scoped, ledger=ledger.select(*columns))
-    fact = wh.replace_partitions("dds.fact_tbl", star.fact(formulas).where(keep), also=periods)
-    wh.publish()
-    return fact.select(*columns)
+
+    def work() -> DataFrame:
+        pipeline = Pipeline(scoped)
+        require_lines(pipeline)
+        ledger = wh.replace_partitions("ods.ods_data", pipeline.ods_ledger.where(keep), also=periods)
+        star = Pipeline(scoped, ledger=ledger.select(*FACT_COLUMNS))
+        fact = wh.replace_partitions("dds.fact_tbl", star.fact(formulas).where(keep), also=periods)
+        wh.replace_totals(periods)
+        return fact.select(*FACT_COLUMNS)
+
+    return wh.load(work)
 
 
 def overwrite_periods(
@@ -570,64 +738,14 @@ def record_products(spark: SparkSession, products: DataFrame, delivered: str, wa
     repeating the last one changes nothing.  Returns the whole history.
     """
     wh = warehouse or Warehouse(spark)
-    wh.create()
-    history = wh.table("ods.prod_history")
-    late = history.where(F.col("st_date_portfolio") > F.lit(delivered).cast("timestamp_ntz"))
-    if not late.isEmpty():
-        raise ValueError(f"the product history already holds deliveries after {delivered}")
-    wh.replace("ods.prod_history", dimensions.next_product_history(history, products, delivered))
-    wh.publish()
-    return wh.table("ods.prod_history")
+    date = F.lit(delivered).cast("timestamp_ntz")
 
+    def work() -> None:
+        deliveries = wh.table("ods.prod_deliveries")
+        if not deliveries.where(F.col("delivered") > date).isEmpty():
+            raise ValueError(f"the product history already holds deliveries after {delivered}")
+        wh.replace("ods.prod_history", dimensions.next_product_history(wh.table("ods.prod_history"), products, delivered))
+        wh.replace("ods.prod_deliveries", deliveries.unionByName(spark.range(1).select(date.alias("delivered"))).distinct())
 
-def replace_workbooks(
-    spark: SparkSession,
-    workbooks: DataFrame,
-    versions: dict[str, DataFrame],
-    warehouse: Warehouse | None = None,
-    formulas="as_written",
-) -> DataFrame:
-    """Take in workbooks delivered again: each new version replaces the old one whole.
-
-    ``workbooks`` (table_name, file_name) lists them, once each; ``versions``
-    maps sales_rows, cost_rows or brand_spend_rows to the new body rows, footers
-    cut.  A listed workbook without new rows ends up empty.  Staged loads that
-    held an old version are written anew without it, and every period that
-    either version touches is rebuilt.  Returns the rows of the fact table.
-    """
-    wh = warehouse or Warehouse(spark)
-    wh.create()
-    wh.hold("staging.stg_data", "staging.stg_ap_brand", "staging.loaded_files", "dds.fact_tbl")
-    nothing = {t: spark.createDataFrame([], SHAPES[t].schema) for t in LEDGER_TABLES}
-    new = {t: loadable_rows(rows, SHAPES[t]) for t, rows in (nothing | versions).items()}
-    staged = {
-        "staging.stg_data": raw_ledger(new["cost_rows"], new["sales_rows"]).withColumn("load_id", F.lit(BATCH_LOAD_ID)),
-        "staging.stg_ap_brand": _staged_spend(new["brand_spend_rows"], BATCH_LOAD_ID),
-    }
-    # Sales and costs share a staging table, where only sales are booked to the placeholder.
-    is_sale = F.col("gl_code_sap").eqNullSafe(SALES_PLACEHOLDER)
-    origin = {
-        "staging.stg_data": F.when(is_sale, "sales_rows").otherwise("cost_rows"),
-        "staging.stg_ap_brand": F.lit("brand_spend_rows"),
-    }
-    listed = workbooks.select(F.col("table_name").alias("_table"), F.col("file_name").alias("_file"))
-    periods: set[Period] = set()
-    for table, rows in staged.items():
-        held = wh.table(table)
-        replaced = (origin[table] == F.col("_table")) & (F.col("source") == F.col("_file"))
-        old = held.join(listed, replaced, "left_semi")
-        touched = old.select("load_id", "year", "month").unionByName(rows.select("load_id", "year", "month")).distinct().collect()
-        if not touched:
-            continue
-        loads = sorted({(r["load_id"],) for r in touched} | {(BATCH_LOAD_ID,)})
-        periods |= {(r["year"], r["month"]) for r in touched}
-        kept = held.where(partition_filter(["load_id"], loads)).join(listed, replaced, "left_anti")
-        wh.replace_partitions(table, kept.unionByName(rows.select(*kept.columns)), also=loads)
-    # Logged as loaded in full, so a stream that meets an old version again leaves it out.
-    logged = wh.table("staging.loaded_files").where(F.col("load_id") == BATCH_LOAD_ID)
-    again = workbooks.select("table_name", "file_name", F.lit(BATCH_LOAD_ID).alias("load_id"))
-    wh.replace_partitions("staging.loaded_files", logged.unionByName(again).distinct())
-    if periods:
-        rebuild_periods(spark, wh, wh.staging_inputs(), sorted(periods, key=repr), formulas)
-    wh.publish()
-    return wh.table("dds.fact_tbl").select("gl_code_sap", "amount", "year", "month", "sku_code", "source")
+    wh.load(work)
+    return wh.table("ods.prod_history")

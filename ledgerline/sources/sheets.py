@@ -190,6 +190,68 @@ def raw_ledger(cost_loadable: DataFrame, sales_loadable: DataFrame) -> DataFrame
     return extract_costs(cost_loadable).unionByName(extract_sales(sales_loadable))
 
 
+# Common shape of the three ledger sheets, in which they arrive together.
+DELIVERY_COLUMNS = [
+    ("table_name", "string"),
+    ("file_name", "string"),
+    ("row_index", "bigint"),
+    ("loaded_at", "timestamp"),
+    ("gl_code_sap", "string"),
+    ("sku_code", "string"),
+    ("short_brand", "string"),
+    ("year", "int"),
+    ("month", "int"),
+    ("amount", "decimal(18,2)"),
+]
+
+
+def as_delivery(table: str, rows: DataFrame) -> DataFrame:
+    """Rows of one ledger sheet in the common shape; columns that the sheet lacks are null."""
+    shape = SHAPES[table]
+    given = {"table_name": F.lit(table), "amount": F.col(shape.amount_column)}
+    given |= {name: F.col(name) for name in shape.schema.fieldNames() if name != shape.amount_column}
+    return rows.select(*(given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in DELIVERY_COLUMNS))
+
+
+def from_delivery(deliveries: DataFrame, table: str) -> DataFrame:
+    """Rows of one ledger sheet back in that sheet's own columns."""
+    shape = SHAPES[table]
+    source = lambda name: "amount" if name == shape.amount_column else name
+    rows = deliveries.where(F.col("table_name") == table)
+    return rows.select(*(F.col(source(f.name)).cast(f.dataType).alias(f.name) for f in shape.schema.fields))
+
+
+def row_numbers(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
+    """Per key: rows, distinct row numbers, the last one, and sums of ``totals``; copies of a row share its number.
+
+    Distinct numbers are counted with bitmaps, which tasks combine before anything is shuffled.
+    """
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("row_index"))
+    parts = rows.groupBy(*keys, F.bitmap_bucket_number("row_index").alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bitmap_count(bits).alias("_distinct"), F.max("row_index").alias("_last"),
+        *(total.alias(name) for name, total in totals.items()),
+    )
+    return parts.groupBy(*keys).agg(
+        F.sum("_rows").alias("_rows"), F.sum("_distinct").alias("_distinct"), F.max("_last").alias("_last_row_index"),
+        *(F.max(name).alias(name) if name == "loaded_at" else F.sum(name).alias(name) for name in totals),
+    )
+
+
+def workbook_versions(deliveries: DataFrame) -> DataFrame:
+    """What tells versions of a workbook apart: (table_name, file_name, loaded_at, n_rows, content).
+
+    ``content`` adds up a hash of every row, so the order of rows and a second copy of all of them don't matter.
+    """
+    cells = [name for name, _ in DELIVERY_COLUMNS if name not in ("table_name", "file_name", "loaded_at")]
+    content = F.sum(F.xxhash64(*cells).cast("decimal(20,0)"))
+    found = row_numbers(deliveries, ["table_name", "file_name"], loaded_at=F.max("loaded_at"), content=content)
+    copies = F.expr("_rows div _distinct").cast("decimal(18,0)")
+    return found.select(
+        "table_name", "file_name", "loaded_at", F.col("_distinct").alias("n_rows"),
+        F.try_divide("content", copies).cast("decimal(38,0)").alias("content"),
+    )
+
+
 def footer_trim_report(sheets: DeliveredSheets, tables: list[str]) -> DataFrame:
     """(table_name, file_name, row_index) of every body row of the given tables."""
     parts = [

@@ -57,9 +57,7 @@ def test_a_workbook_may_arrive_in_two_batches(spark, folder, tmp_path):
     other = {t: str(tmp_path / "landing" / t) for t in ("sales_rows", "cost_rows", "brand_spend_rows")}
     middle = sales.selectExpr("floor(avg(row_index))").first()[0]
     wh = warehouse.Warehouse(spark)
-    wh.create()
-    for table in ("staging.stg_data", "staging.stg_ap_brand", "staging.loaded_files", "staging.arrived_rows"):
-        wh.empty(table)
+    wh.empty("staging.stg_data", "staging.stg_ap_brand", "staging.loaded_files", "staging.arrived_rows")
     fact = bag(wh.current("dds.fact_tbl"))
     for table in ("cost_rows", "brand_spend_rows"):
         spark.read.parquet(f"{folder}/{table}.parquet").where("false").write.parquet(other[table])

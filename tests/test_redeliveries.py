@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import warehouse
+from ledgerline.plans import deliveries, warehouse
 from ledgerline.schemas import OPEN_END
 from ledgerline.sources.sheets import DeliveredSheets
 from sheet_builders import write_tables
@@ -14,8 +14,7 @@ from test_golden import accounts_rows, cost_rows, product_rows, sales_rows, spen
 
 def test_product_history_closes_and_opens_versions(spark):
     wh = warehouse.Warehouse(spark)
-    wh.create()
-    wh.replace("ods.prod_history", wh.current("ods.prod_history").limit(0))
+    wh.empty("ods.prod_history", "ods.prod_deliveries")
 
     def deliver(date, *products):
         frame = spark.createDataFrame(products, "sku_code long, short_brand string, portfolio_type string")
@@ -51,9 +50,9 @@ def test_replaced_workbook_leaves_no_old_row(spark, tmp_path):
     new = body.where((F.col("file_name") == name) & (F.col("row_index") == 1)).withColumn("year", F.lit(2030))
     untouched = spark.table("staging.stg_data").where(F.col("source") != name).count()
     for _ in range(2):  # the same version again changes nothing
-        fact = warehouse.replace_workbooks(spark, workbooks, {"sales_rows": new})
+        fact = deliveries.replace_workbooks(spark, workbooks, {"sales_rows": new})
         for table in (fact, spark.table("dds.fact_tbl"), spark.table("ods.ods_data"), spark.table("staging.stg_data")):
             assert [r.year for r in table.where(F.col("source") == name).collect()] == [2030]
         assert spark.table("staging.stg_data").count() == untouched + 1
-    warehouse.replace_workbooks(spark, workbooks, {})
+    deliveries.replace_workbooks(spark, workbooks, {})
     assert spark.table("dds.fact_tbl").where("year = 2030").count() == 0
