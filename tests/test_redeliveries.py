@@ -35,6 +35,9 @@ def test_product_history_closes_and_opens_versions(spark):
     assert deliver(third, *last) == expected
     with pytest.raises(ValueError, match="deliveries after"):
         deliver(second, *last)
+    deliver("2027-01-01", *last)
+    with pytest.raises(ValueError, match="deliveries after"):
+        deliver("2026-01-01", *last[:1])  # also if the last delivery changed nothing
 
 
 def test_replaced_workbook_leaves_no_old_row(spark, tmp_path):
