@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import normalize_sku, text_key, too_long, utc_year_month_index, valid_month
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.schemas import SHAPES, TOTAL_MONEY
-from ledgerline.sources.sheets import file_last_rows
+from ledgerline.sources.sheets import row_numbers
 
 # Dimension keys and the columns that make up a key's content.
 DIMENSION_KEYS = {
@@ -98,7 +98,7 @@ def footer_control_totals(table: str, rows: DataFrame) -> DataFrame:
     shape = SHAPES[table]
     amount = F.col(shape.amount_column)
     distinct = rows.distinct()
-    last = broadcast_if_small(file_last_rows(rows))
+    last = broadcast_if_small(row_numbers(rows, ["file_name"]).select("file_name", "_last_row_index"))
     marked = distinct.join(last, "file_name")
     in_body = F.col("row_index") <= F.col("_last_row_index") - shape.footer_rows
     per_file = marked.groupBy("file_name").agg(

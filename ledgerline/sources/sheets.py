@@ -32,42 +32,42 @@ def loaded_by(rows: DataFrame, as_of: str | None) -> DataFrame:
     return rows.where(F.col("loaded_at") <= utc_instant(as_of))
 
 
-def file_last_rows(rows: DataFrame) -> DataFrame:
-    """Largest row_index of each file: one small row per delivered file."""
-    return rows.groupBy("file_name").agg(F.max("row_index").alias("_last_row_index"))
-
-
-def trim_footer(rows: DataFrame, footer_rows: int, keep: Column | None = None) -> DataFrame:
-    """Drop the last ``footer_rows`` rows of each file, by position.
+def row_numbers(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
+    """Per key: rows, distinct row numbers, the last one, and sums of ``totals``; copies of a row share its number.
 
-    The per-file maxima are a one-row-per-file summary; it is broadcast when
-    its size check passes, otherwise joined by shuffle.  ``keep`` restricts
-    the returned data rows (for example to some periods) while the footer
-    positions are still taken from every row of each file.
+    Distinct numbers are counted with bitmaps, which tasks combine before anything is shuffled.
     """
-    data = rows if keep is None else rows.where(keep)
-    if footer_rows <= 0:
-        return data
-    last = broadcast_if_small(file_last_rows(rows))
-    return (
-        data.join(last, "file_name")
-        .where(F.col("row_index") <= F.col("_last_row_index") - footer_rows)
-        .select(*rows.columns)
-    )
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("row_index"))
+    parts = rows.groupBy(*keys, F.bitmap_bucket_number("row_index").alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bitmap_count(bits).alias("_distinct"), F.max("row_index").alias("_last"),
+        *(total.alias(name) for name, total in totals.items()),
+    )
+    return parts.groupBy(*keys).agg(
+        F.sum("_rows").alias("_rows"), F.sum("_distinct").alias("_distinct"), F.max("_last").alias("_last_row_index"),
+        *(F.max(name).alias(name) if name == "loaded_at" else F.sum(name).alias(name) for name in totals),
+    )
 
 
 def body_rows(rows: DataFrame, shape: SheetShape, keep: Column | None = None) -> DataFrame:
-    """Data rows of every file: footers cut per file, replayed copies once.
+    """Data rows of every file: footers cut per file by position, replayed copies once.
 
     A file loaded twice repeats its rows with every column equal, and rows
-    that share a file and row index are always such copies, so one row is
-    kept per (file_name, row_index).  Keying the de-duplication on those two
-    columns lets Catalyst prune every column a job does not use down to the
-    Parquet scan and keeps the shuffle narrow; lines repeated inside a sheet
-    differ in row_index and all stay.  Copies of one row share the key, so a
-    hot SKU or a large file does not gather in one task.
+    that share a file and row index are always such copies.  A summary with a
+    row per file tells where its footer starts and whether any row number
+    repeats.  Only rows of files with copies are shuffled to keep one of each;
+    their key is (file_name, row_index), so unused columns are pruned at the
+    scan, and copies of one row never gather a hot SKU or a large file.
+    The summary is broadcast when its size check passes, otherwise joined by shuffle.
+
+    ``keep`` restricts the returned rows (for example to some periods), while
+    footers and copies are still judged on every row of each file.
     """
-    return trim_footer(rows, shape.footer_rows, keep).dropDuplicates(["file_name", "row_index"])
+    files = broadcast_if_small(row_numbers(rows, ["file_name"]))
+    data = (rows if keep is None else rows.where(keep)).join(files, "file_name")
+    data = data.where(F.col("row_index") <= F.col("_last_row_index") - shape.footer_rows)
+    once = data.where("_rows = _distinct").select(*rows.columns)
+    copied = data.where("_rows > _distinct").select(*rows.columns)
+    return once.unionByName(copied.dropDuplicates(["file_name", "row_index"]))
 
 
 def loadable_rows(body: DataFrame, shape: SheetShape) -> DataFrame:
@@ -221,22 +221,6 @@ def from_delivery(deliveries: DataFrame, table: str) -> DataFrame:
     return rows.select(*(F.col(source(f.name)).cast(f.dataType).alias(f.name) for f in shape.schema.fields))
 
 
-def row_numbers(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
-    """Per key: rows, distinct row numbers, the last one, and sums of ``totals``; copies of a row share its number.
-
-    Distinct numbers are counted with bitmaps, which tasks combine before anything is shuffled.
-    """
-    bits = F.bitmap_construct_agg(F.bitmap_bit_position("row_index"))
-    parts = rows.groupBy(*keys, F.bitmap_bucket_number("row_index").alias("_bucket")).agg(
-        F.count(F.lit(1)).alias("_rows"), F.bitmap_count(bits).alias("_distinct"), F.max("row_index").alias("_last"),
-        *(total.alias(name) for name, total in totals.items()),
-    )
-    return parts.groupBy(*keys).agg(
-        F.sum("_rows").alias("_rows"), F.sum("_distinct").alias("_distinct"), F.max("_last").alias("_last_row_index"),
-        *(F.max(name).alias(name) if name == "loaded_at" else F.sum(name).alias(name) for name in totals),
-    )
-
-
 def workbook_versions(deliveries: DataFrame) -> DataFrame:
     """What tells versions of a workbook apart: (table_name, file_name, loaded_at, n_rows, content).
 
