@@ -113,13 +113,8 @@ def spend_rows(spend_loadable: DataFrame) -> DataFrame:
     )
 
 
-def allocation_pairs(spend: DataFrame, shares: DataFrame) -> DataFrame:
-    """One row per (spend row, sales row) of the same brand and month.
-
-    amount = spend * sales / brand total, multiplied before dividing and
-    rounded half away from zero to 6 decimals; null when an input is null or
-    the total is zero.  Keeps short_brand for brand-level reports.
-    """
+def spend_and_sales(spend: DataFrame, shares: DataFrame) -> DataFrame:
+    """One row per (spend row, sales row) of the same brand and month, with both amounts and the brand's total."""
     s = spend.select(
         "gl_code_sap",
         F.col("amount").alias("spend_amount"),
@@ -135,9 +130,18 @@ def allocation_pairs(spend: DataFrame, shares: DataFrame) -> DataFrame:
         F.col("amount").alias("sales_amount"),
         "brand_total",
     )
-    pairs = r.join(broadcast_if_small(s), BRAND_MONTH, "inner")
+    return r.join(broadcast_if_small(s), BRAND_MONTH, "inner")
+
+
+def allocation_pairs(spend: DataFrame, shares: DataFrame) -> DataFrame:
+    """One row per (spend row, sales row) of the same brand and month.
+
+    amount = spend * sales / brand total, multiplied before dividing and
+    rounded half away from zero to 6 decimals; null when an input is null or
+    the total is zero.  Keeps short_brand for brand-level reports.
+    """
     amount = F.try_divide(F.col("spend_amount") * F.col("sales_amount"), F.col("brand_total"))
-    return pairs.select(
+    return spend_and_sales(spend, shares).select(
         "gl_code_sap",
         "sku_code",
         "year",

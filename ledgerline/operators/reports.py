@@ -105,6 +105,28 @@ def pnl_by_portfolio(mart: DataFrame) -> DataFrame:
     return _amount_report(mart, ["portfolio_type", "year", "pl_structure_level_1"])
 
 
+def pnl_by_dated_products(fact: DataFrame, history: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The P&L by the brand and portfolio that each product belonged to on the first day of the month.
+
+    ``history`` holds versions of products with intervals that don't overlap, so no fact row is doubled;
+    rows without a valid version keep null attributes.  Facts are added up per SKU and account first.
+    """
+    grain = ["year", "month", "sku_code", "gl_code_sap"]
+    versions = broadcast_if_small(
+        history.select(F.col("sku_code").alias("_sku"), "short_brand", "portfolio_type", "st_date_portfolio", "end_date_portfolio")
+    )
+    lines = broadcast_if_small(accounts.select(F.col("gl_code_sap").alias("_code"), "pl_structure_level_1"))
+    dated = valid_month("month") & F.col("year").between(1, 9999)
+    first_day = F.when(dated, F.make_date("year", "month", F.lit(1))).cast("timestamp_ntz")
+    valid = (F.col("st_date_portfolio") <= F.col("_day")) & (F.col("_day") < F.col("end_date_portfolio"))
+    rows = (
+        _amount_report(fact, grain).withColumn("_day", first_day)
+        .join(versions, (F.col("sku_code").cast("long") == F.col("_sku")) & valid, "left")
+        .join(lines, F.col("gl_code_sap") == F.col("_code"), "left")
+    )
+    return _added_up(rows, ["short_brand", "portfolio_type", "year", "month", "pl_structure_level_1"])
+
+
 def pnl_by_account_level(mart: DataFrame) -> DataFrame:
     return _amount_report(
         mart, ["year", "pl_structure_level_1", "pl_structure_level_2", "pl_structure_level_3"]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import normalize_sku
-from ledgerline.operators import allocation, dimensions, quality, reports, statement
+from ledgerline.operators import allocation, brands, cents, dimensions, quality, reports, statement
 from ledgerline.plans import warehouse
 from ledgerline.plans.pipeline import LoadableInputs, Pipeline, subtotal_only
 from ledgerline.schemas import LEDGER_TABLES, SHEET_TABLES
@@ -182,6 +182,18 @@ def allocate_brand_spend_job(spark: SparkSession, folder: str) -> DataFrame:
     return allocation.allocate_brand_spend(_pipeline(spark, folder).pairs)
 
 
+def allocate_to_cents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A&P allocations in whole cents that add up to each spend row."""
+    p = _pipeline(spark, folder)
+    return cents.allocate_to_cents(p.spend, p.shares)
+
+
+def suggest_brands_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest known brand for every brand spelling whose spend finds no sales."""
+    p = _pipeline(spark, folder)
+    return brands.suggest_brands(p.spend, allocation.brand_month_sales(p.matched_sales))
+
+
 def unallocated_brand_spend_job(spark: SparkSession, folder: str) -> DataFrame:
     p = _pipeline(spark, folder)
     return allocation.unallocated_brand_spend(p.spend, p.pairs)
