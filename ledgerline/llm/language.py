@@ -162,13 +162,15 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document; a held-out quarter is never learned from."""
     docs = table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = spark.sparkContext.broadcast(fit(docs.where(~held_out)))  # its size is bounded by max_words
+    # Its size is bounded by max_words.  Plain arrays can be read where this package isn't installed.
+    fitted = spark.sparkContext.broadcast(vars(fit(docs.where(~held_out))))
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         names, chances = [], []
+        model = LanguageModel(**fitted.value)
         for k in range(0, len(texts), TEXTS_AT_ONCE):
-            found = model.value.predict(texts[k : k + TEXTS_AT_ONCE].to_pylist())
+            found = model.predict(texts[k : k + TEXTS_AT_ONCE].to_pylist())
             names.extend(found[0])
             chances.extend(found[1])
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(chances, pa.float64())], ["lang_pred", "score"])

@@ -279,6 +279,17 @@ class GatedNetwork:
                 _limit(self.weights["output"])
         return learned
 
+    def plain(self) -> tuple[int, dict, dict]:
+        """Numbers and arrays alone, which tasks can read where this package isn't installed."""
+        return self.classes, self.weights, vars(self.tokens)
+
+    @classmethod
+    def restored(cls, plain: tuple[int, dict, dict]) -> "GatedNetwork":
+        classes, weights, arrays = deepcopy(plain)
+        tokens = object.__new__(TokenWeights)
+        vars(tokens).update(arrays)
+        return cls(classes, weights, tokens)
+
     def _arrays(self) -> list[np.ndarray]:
         return [*self.weights.values(), *(getattr(self.tokens, k) for k in TABLES)]
 
@@ -321,6 +332,37 @@ class GatedNetwork:
         return result
 
 
+def spelling_costs(words: DataFrame) -> np.ndarray:
+    """Log10 probabilities of each byte (rows) being followed by another (columns), learned from all ``token``s.
+
+    The line break, which no token holds, stands for a word's start and end.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(65_536, np.int64)
+        for batch in batches:
+            line = np.frombuffer(END + END.join(batch.column(0).to_pylist()) + END, np.uint8).astype(np.int64)
+            pairs += np.bincount(line[:-1] * 256 + line[1:], minlength=65_536)
+        seen = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
+
+    found = words.select("token").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.full(65_536, 0.5)
+    pairs[found["pair"].to_numpy()] += found["n"].to_numpy()
+    pairs = pairs.reshape(256, 256)
+    return np.log10(pairs / pairs.sum(axis=1, keepdims=True))
+
+
+def spelling(tokens: list[bytes | None], costs: np.ndarray) -> np.ndarray:
+    """Log10 probability of each token's spelling; those of all texts add up to at most 1.  Null tokens get 0."""
+    result = np.zeros(len(tokens))
+    for k, token in enumerate(tokens):
+        if token is not None:
+            line = np.frombuffer(END + token + END, np.uint8)
+            result[k] = costs[line[:-1], line[1:]].sum()
+    return result
+
+
 def _classes(n: np.ndarray) -> np.ndarray:
     """Classes of tokens in order of falling counts; the mean cost of a step is least if sizes go with 1 / sqrt(count)."""
     roots = np.sqrt(n)
@@ -336,10 +378,10 @@ def train_on_all(network: GatedNetwork, training: DataFrame, numbered: Callable[
     context = training.sparkSession.sparkContext
     place, start, learned = hash_fraction("doc_id", "text", seed=9), 0.0, 0
     for k, share in enumerate(ROUNDS):
-        now = context.broadcast(network)
+        now = context.broadcast(network.plain())
 
         def learn(batches: Iterator[pa.RecordBatch], now=now, rate=0.01 / (k + 1)) -> Iterator[pa.RecordBatch]:
-            own = deepcopy(now.value)
+            own = GatedNetwork.restored(now.value)
             tokens = own.train((t for b in batches for t in numbered(b.column(0))), rate)
             line = own.packed() if tokens else np.empty(0, np.float32)
             parts = [line[at : at + PART] for at in range(0, len(line), PART)]
@@ -374,7 +416,8 @@ def score_documents(docs: DataFrame, training: DataFrame, vocabulary: int = 131_
     certain, and all scores are 0.
 
     Token counts and weights come from all training texts.  Tasks hold the ``vocabulary``
-    most frequent tokens; the counts of rarer ones are joined.
+    most frequent tokens; the counts of rarer ones are joined.  A word that no training text
+    holds has the chance of any new word times that of its spelling, learned from words seen once.
     """
     counts = stored(token_counts(training), "token-counts")
     total, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
@@ -402,11 +445,17 @@ def score_documents(docs: DataFrame, training: DataFrame, vocabulary: int = 131_
 
     if total:
         train_on_all(network, training, numbered)
-    model = docs.sparkSession.sparkContext.broadcast((alone, network))
+    model = docs.sparkSession.sparkContext.broadcast((alone, network.plain()))
+    new_words = docs.sparkSession.sparkContext.broadcast(spelling_costs(counts.where("n = 1")))
+
+    @F.arrow_udf("double")
+    def spelled(tokens: pa.Array) -> pa.Array:
+        return pa.array(spelling(tokens.to_pylist(), new_words.value))
 
     @F.arrow_udf("struct<n_tokens: long, n_frequent: long, base: double, score: double, rare: array<binary>>")
     def run(texts: pa.Array) -> pa.Array:
-        ids, (alone, network) = known.value[0], model.value
+        ids, (alone, plain) = known.value[0], model.value
+        network = GatedNetwork.restored(plain)
         lines, rest, sums = [], [], []
         for text in texts.to_pylist():
             tokens = tokens_of(text)
@@ -430,18 +479,23 @@ def score_documents(docs: DataFrame, training: DataFrame, vocabulary: int = 131_
     copies = scored.groupBy("copy").agg(F.count("*").alias("copies"))
     found = (
         scored.select("copy", F.explode("rare").alias("token")).join(counts, "token", "left")
+        .withColumn("spelled", spelled(F.when(F.col("n").isNull(), F.col("token"))))
         .groupBy("copy")
-        .agg(F.coalesce(F.sum(F.log10(F.col("n") + 0.5)), F.lit(0.0)).alias("logs"), F.count("*").alias("rows"), F.count("n").alias("seen"))
+        .agg(
+            F.coalesce(F.sum(F.log10(F.col("n") + 0.5)), F.lit(0.0)).alias("logs"), F.sum("spelled").alias("spelled"),
+            F.count("*").alias("rows"), F.count("n").alias("seen"),
+        )
         .join(copies, "copy")
-        .select("copy", *((F.col(c) / F.col("copies")).alias(c) for c in ("logs", "rows", "seen")))
+        .select("copy", *((F.col(c) / F.col("copies")).alias(c) for c in ("logs", "spelled", "rows", "seen")))
     )
+    new_spelling = F.coalesce("spelled", F.lit(0.0)) if total else F.lit(0.0)
     of_rare = lambda new, whole: F.coalesce(
         F.col("logs") + (F.col("rows") - F.col("seen")) * float(np.log10(new)) - F.col("rows") * float(np.log10(whole)), F.lit(0.0)
     )
     return scored.drop("rare").join(found, "copy", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce(F.round("seen"), F.lit(0.0))).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + of_rare(0.5, everything)).alias("base_score"), (F.col("score") + of_rare(unseen, rare_mass)).alias("score"),
+        (F.col("base") + of_rare(0.5, everything)).alias("base_score"), (F.col("score") + of_rare(unseen, rare_mass) + new_spelling).alias("score"),
     )
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -218,6 +219,19 @@ def test_recurrent_model(docs, nothing):
     assert all(r.score == 0 for r in recurrent.score_documents(docs.select("doc_id", "text"), nothing).collect())
 
 
+def test_new_words_share_the_chance_of_any_new_word(spark):
+    """Each unseen word has its own small part, by its spelling; all spellings together have at most the whole."""
+    words = spark.createDataFrame([(w.encode(),) for w in ("abba", "abc", "cab", "é")], "token binary")
+    costs = recurrent.spelling_costs(words)
+    assert np.allclose((10**costs).sum(axis=1), 1), "so the chances of all words add up to 1"
+    every = ["".join(w) for n in range(5) for w in product("abc", repeat=n)]
+    assert (10 ** recurrent.spelling([w.encode() for w in every], costs)).sum() < 1
+    training = spark.createDataFrame([(1, "the house and the river"), (2, "the stone house")], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "the riverhouse"), (2, "the zzzzzzzzzz"), (3, "the river")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in recurrent.score_documents(asked, training).collect()}
+    assert score[3] > score[1] > score[2] + 2, "likely spellings are likelier words"
+
+
 def test_recurrent_model_learns_order_from_all_texts(spark):
     """Words of equal frequency follow each other in pairs; the second kind of pair comes late in the table."""
     pairs = [("ask", "bid"), ("cut", "dig"), ("eat", "fly"), ("get", "hop")]
