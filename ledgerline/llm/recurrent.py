@@ -332,35 +332,52 @@ class GatedNetwork:
         return result
 
 
-def spelling_costs(words: DataFrame) -> np.ndarray:
-    """Log10 probabilities of each byte (rows) being followed by another (columns), learned from all ``token``s.
+def letters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the words and every word's end, each with the two bytes before it: (word, triple).
 
     The line break, which no token holds, stands for a word's start and end.
     """
+    line = np.frombuffer(END + b"".join(END + w + END for w in words), np.uint8).astype(np.int64)
+    triple = (line[:-2] << 16) + (line[1:-1] << 8) + line[2:]
+    word = np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])[1:]
+    # A line break after another one starts a word; it isn't spelled.
+    spelled = (triple & 0xFFFF) != (END[0] << 8) + END[0]
+    return word[spelled], triple[spelled]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(65_536, np.int64)
-        for batch in batches:
-            line = np.frombuffer(END + END.join(batch.column(0).to_pylist()) + END, np.uint8).astype(np.int64)
-            pairs += np.bincount(line[:-1] * 256 + line[1:], minlength=65_536)
-        seen = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
-
-    found = words.select("token").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.full(65_536, 0.5)
-    pairs[found["pair"].to_numpy()] += found["n"].to_numpy()
-    pairs = pairs.reshape(256, 256)
-    return np.log10(pairs / pairs.sum(axis=1, keepdims=True))
 
+def spelling_counts(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each triple of bytes occurs in all ``token``s; at most 2**24 sorted triples and their counts."""
 
-def spelling(tokens: list[bytes | None], costs: np.ndarray) -> np.ndarray:
-    """Log10 probability of each token's spelling; those of all texts add up to at most 1.  Null tokens get 0."""
-    result = np.zeros(len(tokens))
-    for k, token in enumerate(tokens):
-        if token is not None:
-            line = np.frombuffer(END + token + END, np.uint8)
-            result[k] = costs[line[:-1], line[1:]].sum()
-    return result
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, n = np.unique(letters(batch.column(0).to_pylist())[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["triple", "n"])
+
+    found = words.select("token").mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
+    found = found.sort_by("triple")
+    return found["triple"].to_numpy(), found["n"].to_numpy().astype(float)
+
+
+class Spelling:
+    """Chances of words by their spelling: a byte depends on the two before it, less so where those are rare."""
+
+    def __init__(self, triples: np.ndarray, counts: np.ndarray):
+        self.triples, self.counts = np.append(triples, 1 << 24), np.append(counts, 0.0)
+        self.after_two = np.bincount(triples >> 8, counts, 1 << 16)
+        pairs = np.bincount(triples & 0xFFFF, counts, 1 << 16).reshape(256, 256) + 1 / 256
+        self.after_one = (pairs / pairs.sum(axis=1, keepdims=True)).ravel()
+
+    def log10(self, tokens: list[bytes | None]) -> np.ndarray:
+        """Each token's chance; those of all possible tokens add up to 1.  Null tokens get 0."""
+        places = [k for k, token in enumerate(tokens) if token is not None]
+        result = np.zeros(len(tokens))
+        if places:
+            word, triple = letters([tokens[k] for k in places])
+            at = np.searchsorted(self.triples, triple)
+            seen = np.where(self.triples[at] == triple, self.counts[at], 0.0)
+            chance = (seen + 2 * self.after_one[triple & 0xFFFF]) / (self.after_two[triple >> 8] + 2)
+            result[places] = np.bincount(word, np.log10(chance), len(places))
+        return result
 
 
 def _classes(n: np.ndarray) -> np.ndarray:
@@ -446,11 +463,11 @@ def score_documents(docs: DataFrame, training: DataFrame, vocabulary: int = 131_
     if total:
         train_on_all(network, training, numbered)
     model = docs.sparkSession.sparkContext.broadcast((alone, network.plain()))
-    new_words = docs.sparkSession.sparkContext.broadcast(spelling_costs(counts.where("n = 1")))
+    new_words = docs.sparkSession.sparkContext.broadcast(spelling_counts(counts.where("n = 1")))
 
     @F.arrow_udf("double")
     def spelled(tokens: pa.Array) -> pa.Array:
-        return pa.array(spelling(tokens.to_pylist(), new_words.value))
+        return pa.array(Spelling(*new_words.value).log10(tokens.to_pylist()))
 
     @F.arrow_udf("struct<n_tokens: long, n_frequent: long, base: double, score: double, rare: array<binary>>")
     def run(texts: pa.Array) -> pa.Array:

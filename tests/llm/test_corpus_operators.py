@@ -222,10 +222,10 @@ def test_recurrent_model(docs, nothing):
 def test_new_words_share_the_chance_of_any_new_word(spark):
     """Each unseen word has its own small part, by its spelling; all spellings together have at most the whole."""
     words = spark.createDataFrame([(w.encode(),) for w in ("abba", "abc", "cab", "é")], "token binary")
-    costs = recurrent.spelling_costs(words)
-    assert np.allclose((10**costs).sum(axis=1), 1), "so the chances of all words add up to 1"
-    every = ["".join(w) for n in range(5) for w in product("abc", repeat=n)]
-    assert (10 ** recurrent.spelling([w.encode() for w in every], costs)).sum() < 1
+    chances = recurrent.Spelling(*recurrent.spelling_counts(words))
+    every = [b"".join(w) for n in range(1, 9) for w in product((b"a", b"b", b"c"), repeat=n)]
+    assert 0.3 < (10 ** chances.log10(every)).sum() < 1
+    assert chances.log10([b"abc", None])[1] == 0
     training = spark.createDataFrame([(1, "the house and the river"), (2, "the stone house")], "doc_id long, text string")
     asked = spark.createDataFrame([(1, "the riverhouse"), (2, "the zzzzzzzzzz"), (3, "the river")], "doc_id long, text string")
     score = {r.doc_id: r.score for r in recurrent.score_documents(asked, training).collect()}
