@@ -219,13 +219,14 @@ def pnl_fact(ledger: DataFrame, subtotals: DataFrame) -> DataFrame:
     return detail.unionByName(derived)
 
 
-def pnl_wide(aligned: DataFrame, formulas="as_written") -> DataFrame:
-    """One statement row per grain: seven lines and the four standard subtotals."""
+def pnl_wide(aligned: DataFrame, formulas="as_written", *more: str) -> DataFrame:
+    """One statement row per grain: seven lines, the four standard subtotals and any ``more`` columns."""
     exprs = subtotal_exprs(formulas)
     return aligned.select(
         *GRAIN,
         *LINE_COLUMN_NAMES,
         *[exprs[name].alias(column) for name, column in SUBTOTAL_COLUMNS],
+        *more,
     )
 
 

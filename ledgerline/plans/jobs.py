@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import normalize_sku
-from ledgerline.operators import allocation, brands, cents, dimensions, quality, reports, statement
+from ledgerline.operators import allocation, audits, brands, cents, dimensions, quality, reports, statement
 from ledgerline.plans import warehouse
 from ledgerline.plans.pipeline import LoadableInputs, Pipeline, subtotal_only
 from ledgerline.schemas import LEDGER_TABLES, SHEET_TABLES
@@ -290,6 +290,29 @@ def top_skus_by_contribution_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_skus_by_contribution(statement.subtotal_values(_pipeline(spark, folder).aligned))
 
 
+def accrue_missing_costs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each SKU's monthly P&L, with missing cost lines estimated from its other months."""
+    return audits.accrue_missing_costs(_pipeline(spark, folder).aligned)
+
+
+def _ledger_sheets(sheets: DeliveredSheets) -> dict[str, DataFrame]:
+    """Raw ledger rows of sales and costs, by table."""
+    extracts = {"sales_rows": sheet_ops.extract_sales, "cost_rows": sheet_ops.extract_costs}
+    return {table: extract(sheets.loadable(table)) for table, extract in extracts.items()}
+
+
+def trace_contribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The workbook rows that each SKU's monthly ST Contribution is made of."""
+    sheets = DeliveredSheets(spark, folder)
+    p = Pipeline(LoadableInputs.from_sheets(sheets))
+    return audits.trace_contribution(_ledger_sheets(sheets), p.pairs, p.sales_account, p.accounts, p.aligned)
+
+
+def unusual_postings_job(spark: SparkSession, folder: str, factor: int = 100) -> DataFrame:
+    """Ledger rows far beyond what their SKU and account usually carry."""
+    return audits.unusual_postings(_ledger_sheets(DeliveredSheets(spark, folder)), factor)
+
+
 def sku_margin_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly conventional Gross Profit and margin per SKU, against the month before."""
     return reports.sku_margin_trend(statement.subtotal_values(_pipeline(spark, folder).aligned))
