@@ -278,6 +278,24 @@ def star_orphans(fact: DataFrame, products: DataFrame, accounts: DataFrame) -> D
     return orphans.groupBy("_o.kind", "_o.key_value").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def forecast_brand_sales(brand_months: DataFrame, last: tuple[int, int], months: int = 6, window: int = 6) -> DataFrame:
+    """Each brand's expected gross sales in the ``months`` after the ``last`` known (year, month).
+
+    The forecast is the median of the last ``window`` known months, so a mistyped amount doesn't move it.
+    Months without sales count as 0.  Later sales are never read.
+    """
+    end = last[0] * 12 + last[1]
+    number = F.col("year").cast("long") * 12 + F.col("month")
+    known = brand_months.where(valid_month("month") & (number <= end))
+    totals = [F.coalesce(F.sum(F.when(number == end - k, F.col("brand_total"))), F.lit(0)).cast("double") for k in range(window)]
+    brands = known.groupBy("short_brand").agg(F.array_sort(F.array(*totals)).alias("sorted"))
+    middle = (F.get("sorted", F.lit((window - 1) // 2)) + F.get("sorted", F.lit(window // 2))) / 2
+    following = F.explode(F.sequence(F.lit(end), F.lit(end + months - 1)))
+    return brands.select("short_brand", middle.alias("forecast"), following.alias("_m")).select(
+        "short_brand", F.expr("int(_m div 12)").alias("year"), F.expr("int(_m % 12 + 1)").alias("month"), "forecast"
+    )
+
+
 def brand_pnl_statement(wide: DataFrame, products: DataFrame) -> DataFrame:
     """Per brand and month: the statement columns summed over the brand's SKUs.
 

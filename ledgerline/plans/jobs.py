@@ -27,6 +27,8 @@ from ledgerline.sources.sheets import DeliveredSheets
 VALIDITY_STAMP = "2025-01-01 00:00:00"
 # Load time at which ``pnl_as_of`` shows the fact table (UTC).
 HISTORY_AS_OF = "2024-07-01 00:00:00"
+# Month after which sales are forecast.
+LAST_KNOWN_MONTH = (2024, 6)
 # Rows shown by the preview job.
 PREVIEW_ROWS = 7
 # Periods rebuilt by ``overwrite_periods``: the twelve months of one year.
@@ -290,6 +292,11 @@ def top_skus_by_contribution_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_skus_by_contribution(statement.subtotal_values(_pipeline(spark, folder).aligned))
 
 
+def forecast_brand_sales_job(spark: SparkSession, folder: str, last: tuple[int, int] = LAST_KNOWN_MONTH) -> DataFrame:
+    """Each brand's expected gross sales in the six months after ``last``."""
+    return reports.forecast_brand_sales(brand_month_sales_job(spark, folder), last)
+
+
 def accrue_missing_costs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each SKU's monthly P&L, with missing cost lines estimated from its other months."""
     return audits.accrue_missing_costs(_pipeline(spark, folder).aligned)

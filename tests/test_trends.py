@@ -73,3 +73,12 @@ def test_pnl_restatement(spark):
         ("Alpha", None, 1, "COGS", None, D("2.00"), D("2.00")),
     }
     assert reports.pnl_restatement(before, before).count() == 0
+
+
+def test_forecast_is_the_median_of_known_months(spark):
+    months = [("A", 2023, 12, 10), ("A", 2023, 11, 20), ("A", 2023, 10, 9999), ("A", 2023, 9, 30), ("A", 2023, 8, 40), ("A", 2024, 1, 777)]
+    months += [("A", 2023, 13, 888), ("B", 2020, 1, 5), ("C", 2024, 3, 5)]
+    frame = spark.createDataFrame([(b, y, m, D(v)) for b, y, m, v in months], "short_brand string, year int, month int, brand_total decimal(28,2)")
+    rows = {(r.short_brand, r.year, r.month): r.forecast for r in reports.forecast_brand_sales(frame, (2023, 12), months=3).collect()}
+    # A lacks July, which counts as 0: the middle of 0, 10, 20, 30, 40 and 9999 is 25.
+    assert rows == {(brand, 2024, m): value for brand, value in (("A", 25.0), ("B", 0.0)) for m in (1, 2, 3)}
