@@ -399,8 +399,10 @@ def train_on_all(network: GatedNetwork, training: DataFrame, numbered: Callable[
 
         def learn(batches: Iterator[pa.RecordBatch], now=now, rate=0.01 / (k + 1)) -> Iterator[pa.RecordBatch]:
             own = GatedNetwork.restored(now.value)
+            before = own.packed()
             tokens = own.train((t for b in batches for t in numbered(b.column(0))), rate)
-            line = own.packed() if tokens else np.empty(0, np.float32)
+            # What was learned is small beside the weights, so half the bytes tell it as well.
+            line = (own.packed() - before).astype(np.float16) if tokens else np.empty(0, np.float16)
             parts = [line[at : at + PART] for at in range(0, len(line), PART)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(len(parts)), pa.int32()), pa.array([tokens] * len(parts), pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())],
@@ -409,7 +411,7 @@ def train_on_all(network: GatedNetwork, training: DataFrame, numbered: Callable[
 
         def average(rows: pa.Table) -> pa.Table:
             tokens = rows["tokens"].to_numpy()
-            total = sum(n * np.frombuffer(x, np.float32).astype(float) for n, x in zip(tokens, rows["line"].to_pylist(), strict=True))
+            total = sum(n * np.frombuffer(x, np.float16).astype(float) for n, x in zip(tokens, rows["line"].to_pylist(), strict=True))
             line = (total / tokens.sum()).astype(np.float32).tobytes()
             return pa.table({"part": rows["part"][:1], "tokens": pa.array([tokens.sum()], pa.int64()), "line": pa.array([line], pa.binary())})
 
@@ -418,7 +420,7 @@ def train_on_all(network: GatedNetwork, training: DataFrame, numbered: Callable[
         dealt = texts.repartition(context.defaultParallelism).mapInArrow(learn, schema)
         parts = dealt.groupBy("part").applyInArrow(average, schema).toArrow().sort_by("part")
         if len(parts):
-            network.unpack(np.frombuffer(b"".join(parts["line"].to_pylist()), np.float32))
+            network.unpack(network.packed() + np.frombuffer(b"".join(parts["line"].to_pylist()), np.float32))
             learned += parts["tokens"][0].as_py()
         start += share
     return learned
