@@ -37,7 +37,7 @@ def test_overlapping_loads_return_what_they_return_alone(spark, folder):
 
 
 def test_new_deliveries_count_in_a_running_session(spark, folder):
-    """Planning starts no job and keeps nothing, so a replaced file is read anew."""
+    """Planning keeps nothing, so a replaced file is read anew."""
     spark.conf.set("ledgerline.broadcast.maxEstimatedBytes", "0")
     try:
         before = bag(jobs.brand_month_sales_job(spark, folder))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from ledgerline.operators.joins import DEFAULT_BROADCAST_BYTES, estimated_bytes
 from ledgerline.plans.jobs import pnl_fact_job
 from ledgerline.plans.pipeline import Pipeline
 from ledgerline.plans.warehouse import period_filter
+from ledgerline.schemas import SHAPES
+from ledgerline.sources.sheets import body_rows
 
 
 def _plan(df) -> str:
@@ -42,6 +47,17 @@ def test_narrow_jobs_read_only_their_columns(spark, data_dir):
     assert schemas and all("loaded_at" not in line and "year" not in line for line in schemas)
 
 
+def test_few_workbooks_with_many_rows_are_cut_without_a_shuffle_of_the_rows(spark):
+    shape = SHAPES["sales_rows"]
+    cells = [F.lit(None).cast(f.dataType).alias(f.name) for f in shape.schema.fields if f.name not in ("file_name", "row_index")]
+    rows = spark.range(1_500_000).selectExpr("concat('Sales ', id % 3, '.xlsx') AS file_name", "id div 3 + 1 AS row_index").select("*", *cells)
+    body = body_rows(rows, shape)
+    plan = _plan(body)
+    assert estimated_bytes(rows) > DEFAULT_BROADCAST_BYTES
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert body.count() == 1_500_000 - 3 * shape.footer_rows
+
+
 def test_shuffle_fallback_gives_the_same_fact(spark, data_dir):
     """With broadcasts ruled out, every join shuffles and the result is unchanged."""
     import collections
