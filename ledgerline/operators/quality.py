@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import normalize_sku, text_key, too_long, utc_year_month_index, valid_month
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.joins import broadcast_if_small, broadcast_summary
 from ledgerline.schemas import SHAPES, TOTAL_MONEY
 from ledgerline.sources.sheets import row_numbers
 
@@ -117,8 +117,13 @@ def footer_control_totals(table: str, rows: DataFrame) -> DataFrame:
 
 
 def replayed_deliveries(table: str, rows: DataFrame) -> DataFrame:
-    """Files in which some row occurs more than once with every column equal."""
-    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """Files in which some row occurs more than once with every column equal.
+
+    Such rows share their row number, so only rows of files that repeat a number are compared.
+    """
+    repeating = row_numbers(rows, ["file_name"]).where("_rows > _distinct").select(F.col("file_name").alias("_file"))
+    listed = broadcast_summary(repeating, rows, "file_name")
+    copies = rows.join(listed, F.col("file_name").eqNullSafe(F.col("_file")), "left_semi").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_file = copies.groupBy("file_name").agg(
         F.max("_copies").alias("copies"), F.count(F.lit(1)).alias("n_rows")
     )

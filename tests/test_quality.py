@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ledgerline.operators.dimensions import clean_accounts, clean_products
-from ledgerline.operators.quality import key_violations
+from ledgerline.operators.quality import key_violations, replayed_deliveries
 from sheet_builders import frame
 
 
@@ -67,3 +67,11 @@ def test_clean_dimensions_quarantine_bad_keys(spark):
     accounts = {r["gl_code_sap"]: r["row_index"] for r in clean_accounts(_accounts(spark)).collect()}
     # codes kept exactly as written; the first of two identical rows is kept; an empty code is a code
     assert accounts == {"4000": 1, "6030 ": 3, "6030": 4, "": 5}
+
+
+def test_only_rows_of_replayed_files_are_compared(spark):
+    columns = "file_name string, row_index long, amount int"
+    rows = spark.createDataFrame([("once", 1, 5), ("once", 2, 5), ("twice", 1, 5), ("twice", 2, None), ("twice", 2, None)], columns)
+    found = replayed_deliveries("cost_rows", rows)
+    assert [tuple(r) for r in found.collect()] == [("cost_rows", "twice", 2, 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
