@@ -106,6 +106,18 @@ def test_batches_replace_corrected_workbooks_and_merge(spark, sheets):
     assert wh.snapshots.newest().progress["corrections"] == 4
 
 
+def test_mended_masters_renew_the_totals_once(spark, sheets, monkeypatch):
+    run = warehouse.Warehouse(spark)
+    warehouse.build(spark, sheets, run)
+    renewed, renew = [], run.replace_totals
+    monkeypatch.setattr(run, "replace_totals", lambda periods=None: renewed.append(periods) or renew(periods))
+    products = sheets.loadable("product_master").withColumn("short_brand", F.upper("short_brand"))
+    deliveries.replace_masters(spark, products, sheets.loadable("pl_accounts"), run)
+    assert renewed == [None]
+    totals = reports.month_totals(run.mart())
+    assert bag(run.table("dds.pnl_totals").select(*totals.columns)) == bag(totals)
+
+
 def test_small_loads_are_merged(spark, sheets, monkeypatch):
     monkeypatch.setattr(deliveries.merge_small_loads, "__defaults__", (3,))
     wh = warehouse.Warehouse(spark)
