@@ -106,6 +106,19 @@ def test_batches_replace_corrected_workbooks_and_merge(spark, sheets):
     assert wh.snapshots.newest().progress["corrections"] == 4
 
 
+def test_new_workbooks_are_summed_up_once(spark, sheets, monkeypatch):
+    """What tells versions apart is computed from a batch once, and kept as it would be from the staged rows."""
+    wh = warehouse.Warehouse(spark)
+    wh.empty(*warehouse.TABLES)
+    rows = arriving(sheets).dropDuplicates(["table_name", "file_name", "row_index"])
+    expected = bag(deliveries.workbook_versions(rows).drop("copied"))
+    summed, versions = [], deliveries.workbook_versions
+    monkeypatch.setattr(deliveries, "workbook_versions", lambda rows: summed.append(1) or versions(rows))
+    BatchLoader(spark, wh, lambda: "versions", None, None, refresh=False)(rows, 0)
+    assert len(summed) == 1
+    assert bag(wh.current("staging.loaded_files").drop("load_id")) == expected
+
+
 def test_mended_masters_renew_the_totals_once(spark, sheets, monkeypatch):
     run = warehouse.Warehouse(spark)
     warehouse.build(spark, sheets, run)
