@@ -25,7 +25,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import dimensions, quality, reports
+from ledgerline.operators import dimensions, quality, reports, statement
 from ledgerline.operators.joins import estimated_bytes
 from ledgerline.plans.pipeline import LoadableInputs, Pipeline
 from ledgerline.plans.snapshots import Partition, Snapshot, SnapshotFolder, TableVersion
@@ -255,6 +255,9 @@ CLUSTER_BY = {
     "staging.arrived_rows": ["file_name"],
 }
 
+# Tables as large as the deliveries: each task writes its rows where they are, a file for each of its periods.
+WRITTEN_IN_PLACE = ["ods.ods_data", "dds.fact_tbl"]
+
 #: What partition folders are called where the value is null.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -438,7 +441,7 @@ class Warehouse:
         if table in CLUSTER_BY:
             # Partition columns first, so the writer needs no further sort.
             shaped = shaped.sortWithinPartitions(*partitions, *CLUSTER_BY[table])
-        elif partitions:
+        elif partitions and table not in WRITTEN_IN_PLACE:
             # Large periods split and small ones share a task, so no task writes a file for every period.
             shaped = shaped.hint("rebalance", *partitions)
         path = self.new_folder(table)
@@ -639,6 +642,12 @@ def load_star_masters(wh: Warehouse) -> None:
     wh.replace("dds.dim_calendar", dimensions.calendar_dim(wh.spark))
 
 
+def stored_fact(pipeline: Pipeline, formulas) -> DataFrame:
+    """The fact rows to store.  Only subtotals, which tasks hold by SKU, are gathered by period first."""
+    subtotals = pipeline.subtotals(formulas).hint("rebalance", "year", "month")
+    return statement.pnl_fact(pipeline.ods_ledger, subtotals)
+
+
 def load_star(spark: SparkSession, warehouse: Warehouse | None = None, formulas="as_written") -> DataFrame:
     """Load the star schema from the ODS layer and the calendar."""
     wh = warehouse or Warehouse(spark)
@@ -647,7 +656,7 @@ def load_star(spark: SparkSession, warehouse: Warehouse | None = None, formulas=
         pipeline = ods_pipeline(spark, wh)
         require_lines(pipeline, REQUIRED_LINES[1:])
         load_star_masters(wh)
-        wh.replace("dds.fact_tbl", pipeline.fact(formulas))
+        wh.replace("dds.fact_tbl", stored_fact(pipeline, formulas))
         wh.replace_totals()
 
     wh.load(work)
@@ -711,7 +720,7 @@ def rebuild_periods(
         require_lines(pipeline)
         ledger = wh.replace_partitions("ods.ods_data", pipeline.ods_ledger.where(keep), also=periods)
         star = Pipeline(scoped, ledger=ledger.select(*FACT_COLUMNS))
-        fact = wh.replace_partitions("dds.fact_tbl", star.fact(formulas).where(keep), also=periods)
+        fact = wh.replace_partitions("dds.fact_tbl", stored_fact(star, formulas).where(keep), also=periods)
         if totals:
             wh.replace_totals(periods)
         return fact.select(*FACT_COLUMNS)

@@ -106,3 +106,14 @@ def test_build_counts_follow_their_definitions(spark, data_dir, tmp_path):
         "dds.dim_calendar": 12,
         "data_mart.data_mart": n("fact"),
     }
+
+
+@pytest.mark.parametrize("table", ["ods.ods_data", "dds.fact_tbl"])
+def test_large_tables_are_written_without_moving_rows(spark, scratch_dir, table):
+    wh = warehouse.Warehouse(spark, scratch_dir)
+    cells = ["'4000' AS gl_code_sap", "1.5 AS amount", "101 AS sku_code", "'a.xlsx' AS source", "2023 AS year", "id % 3 AS month"]
+    wh.replace(table, spark.range(0, 60, numPartitions=2).selectExpr(*cells))
+    stored = wh.table(table)
+    assert stored.count() == 60
+    # Each of the two tasks wrote its own rows of each of the three months.
+    assert stored.select("month", F.input_file_name()).distinct().count() == 6
