@@ -3,9 +3,8 @@
 Every sales row first gets its exact part rounded down.  The cents that are then left of a
 spend row go, one each, to the rows that lost most by rounding (largest remainder).
 
-No task gathers a brand's month to rank its rows.  Rows are counted by ranges of what they
-lost, and inside a range by the exact loss and the sales file; only rows that are equal in
-all of these are numbered one by one.
+No task gathers a brand's month to rank its rows.  Rows are counted by narrow ranges of what
+they lost, and only rows of the same range are numbered one by one.
 """
 
 from __future__ import annotations
@@ -45,23 +44,17 @@ def allocate_to_cents(spend: DataFrame, shares: DataFrame) -> DataFrame:
     )
 
     row = ["spend_source", "spend_row_index", "spend_amount"]
-    alike = [*row, "range", "lost", "sales_source"]
-    counted = parts.where("down IS NOT NULL").groupBy(*alike).agg(F.count(F.lit(1)).alias("n"), F.sum("down").alias("down"))
-    ranges = counted.groupBy(*row, "range").agg(F.sum("n").alias("n"), F.sum("down").alias("down"))
-
-    def earlier(*keys: str):
-        return Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-
+    ranges = parts.where("down IS NOT NULL").groupBy(*row, "range").agg(F.count(F.lit(1)).alias("n"), F.sum("down").alias("down"))
+    earlier = Window.partitionBy(*row).orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
     starts = ranges.select(
-        *row, "range", F.coalesce(F.sum("n").over(earlier(*row).orderBy(F.desc("range"))), F.lit(0)).alias("before_range"),
+        *row, "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before_range"),
         (cents("spend_amount", 18) - F.sum("down").over(Window.partitionBy(*row))).alias("left_over"),
     )
-    inside = earlier(*row, "range").orderBy(F.desc("lost"), "sales_source")
-    places = counted.withColumn("before", F.coalesce(F.sum("n").over(inside), F.lit(0))).drop("n", "down").join(starts, [*row, "range"])
-    number = F.row_number().over(Window.partitionBy(*alike).orderBy("sales_row_index"))
-    place = F.col("before_range") + F.col("before") + number
+    # The join and this window share their keys, so the parts are shuffled once.
+    inside = Window.partitionBy(*row, "range").orderBy(F.desc("lost"), "sales_source", "sales_row_index")
+    place = F.col("before_range") + F.row_number().over(inside)
     amount = (F.col("down") + F.when(place <= F.col("left_over"), 1).otherwise(0)) * F.lit(Decimal("0.01"))
-    return parts.join(places, alike, "left").select(
+    return parts.join(starts, [*row, "range"], "left").select(
         "gl_code_sap", "sku_code", "year", "month", amount.cast("decimal(24,2)").alias("amount"),
         "spend_source", "spend_row_index", "sales_source", "sales_row_index",
     )

@@ -76,3 +76,16 @@ def test_products_count_under_the_portfolio_of_the_month(spark):
         (None, 2022, 12, line): 1, ("Core", 2023, 12, line): 1, ("Tail", 2024, 1, line): 2, ("Tail", 2024, 1, None): 1,
         (None, None, None, None): 1, (None, 2024, 13, line): 1,
     }
+
+
+def test_cents_take_three_shuffles(spark):
+    spend = spark.range(2).selectExpr(
+        "'7000' AS gl_code_sap", "CAST(1 AS DECIMAL(18,2)) AS amount", "2024 AS year", "1 AS month", "'A' AS short_brand", "'spend' AS source", "id AS row_index"
+    )
+    shares = spark.range(9).selectExpr(
+        "'sales' AS source", "id AS row_index", "5 AS sku_code", "'A' AS short_brand", "2024 AS year", "1 AS month",
+        "CAST(1 AS DECIMAL(18,2)) AS amount", "CAST(9 AS DECIMAL(28,2)) AS brand_total",
+    )
+    plan = allocate_to_cents(spend, shares)._jdf.queryExecution().executedPlan().toString()
+    # The parts' counts by range, those of each spend row, and the parts themselves.
+    assert plan.count("Exchange hashpartitioning") == 3
