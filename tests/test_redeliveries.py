@@ -59,3 +59,25 @@ def test_replaced_workbook_leaves_no_old_row(spark, tmp_path):
         assert spark.table("staging.stg_data").count() == untouched + 1
     deliveries.replace_workbooks(spark, workbooks, {})
     assert spark.table("dds.fact_tbl").where("year = 2030").count() == 0
+
+
+def test_replacing_workbooks_moves_no_kept_row(spark, tmp_path, monkeypatch):
+    """The planner can't tell that a list of workbooks is short; the staged rows must not be shuffled for it."""
+    tables = {
+        "pl_accounts": accounts_rows(), "product_master": product_rows(), "sales_rows": sales_rows(),
+        "cost_rows": cost_rows(), "brand_spend_rows": spend_rows(),
+    }
+    sheets = DeliveredSheets(spark, write_tables(spark, str(tmp_path), tables))
+    warehouse.build(spark, sheets)
+    plans, replace = {}, warehouse.Warehouse.replace_partitions
+
+    def replace_partitions(self, table, df, also=()):
+        plans[table] = df._jdf.queryExecution().sparkPlan().toString()
+        return replace(self, table, df, also)
+
+    monkeypatch.setattr(warehouse.Warehouse, "replace_partitions", replace_partitions)
+    name = sheets.body("sales_rows").agg(F.min("file_name")).first()[0]
+    deliveries.replace_workbooks(spark, spark.createDataFrame([("sales_rows", name)], "table_name string, file_name string"), {})
+    for table in deliveries.STAGED:
+        assert "LeftAnti" in plans[table]
+        assert "SortMergeJoin" not in plans[table]
