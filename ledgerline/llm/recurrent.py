@@ -40,6 +40,14 @@ ROUNDS = (0.125, 0.125, 0.25, 0.5)
 HELD_TOKENS = 500_000
 #: Weights that are averaged in one piece.
 PART = 65_536
+#: Texts of an Arrow batch that are Python objects at a time.
+TEXTS = 256
+
+
+def each_text(texts: pa.Array) -> Iterator[bytes | None]:
+    """All texts in order, without a second copy of the whole batch."""
+    for at in range(0, len(texts), TEXTS):
+        yield from texts.slice(at, TEXTS).to_pylist()
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -59,7 +67,7 @@ def token_counts(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays(columns, ["token", "n"])
 
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in each_text(batch.column(0)):
                 found.update(tokens_of(text))
                 if len(found) > HELD_TOKENS:
                     yield flush()
@@ -387,7 +395,7 @@ def _classes(n: np.ndarray) -> np.ndarray:
     return np.unique(raw, return_inverse=True)[1]
 
 
-def train_on_all(network: GatedNetwork, training: DataFrame, numbered: Callable[[pa.Array], list[np.ndarray]]) -> int:
+def train_on_all(network: GatedNetwork, training: DataFrame, numbered: Callable[[pa.Array], Iterable[np.ndarray]]) -> int:
     """Train on every text once, on all cores; returns the number of tokens learned from.
 
     Each round deals its texts out evenly, so every task sees all parts of the table.
@@ -458,9 +466,9 @@ def score_documents(docs: DataFrame, training: DataFrame, vocabulary: int = 131_
     # Bounded by the vocabulary.
     known = docs.sparkSession.sparkContext.broadcast((ids, np.append(np.where(n == 1, rare, np.arange(rare)), rare).astype(np.int32)))
 
-    def numbered(texts: pa.Array) -> list[np.ndarray]:
+    def numbered(texts: pa.Array) -> Iterator[np.ndarray]:
         ids, learned_as = known.value
-        return [learned_as[np.fromiter(map(ids.get, tokens_of(t), repeat(len(ids))), np.int32)] for t in texts.to_pylist()]
+        return (learned_as[np.fromiter(map(ids.get, tokens_of(t), repeat(len(ids))), np.int32)] for t in each_text(texts))
 
     if total:
         train_on_all(network, training, numbered)
@@ -476,7 +484,7 @@ def score_documents(docs: DataFrame, training: DataFrame, vocabulary: int = 131_
         ids, (alone, plain) = known.value[0], model.value
         network = GatedNetwork.restored(plain)
         lines, rest, sums = [], [], []
-        for text in texts.to_pylist():
+        for text in each_text(texts):
             tokens = tokens_of(text)
             line = np.fromiter(map(ids.get, tokens, repeat(len(ids))), np.int32, len(tokens))
             unknown = np.flatnonzero(line == len(ids))
